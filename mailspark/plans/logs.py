@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailspark.operators import lifecycle, traffic
+from mailspark.operators import lifecycle, problems, search, sessions, traffic
+from mailspark.operators.dates import date_range_filter as filter_days
 from mailspark.sources import maillog
 from mailspark.sources.tables import read_table
 
@@ -23,8 +24,14 @@ def log_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def events(spark: SparkSession, base: str, as_of=AS_OF, syslog_name: str = "postfix") -> DataFrame:
-    """The full typed event table of the shipped log."""
-    return maillog.mail_events(log_lines(spark, base), as_of, syslog_name)
+    """The full typed event table of the shipped log, materialized once.
+
+    The table is written to the shared checkpoint folder and read back, as
+    a production ingest writes it once for all reports.  Reading it back also
+    keeps the optimizer from copying the classification expressions into
+    every filter a report puts on ``kind``.
+    """
+    return maillog.materialize(maillog.mail_events(log_lines(spark, base), as_of, syslog_name))
 
 
 def lifecycle_events(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -80,3 +87,97 @@ def messages_without_size(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
 
 def expired_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return traffic.expired_detail(lifecycle_events(spark, base, as_of))
+
+
+
+def deferral_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.deferral_detail(events(spark, base, as_of))
+
+
+def bounce_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.bounce_detail(events(spark, base, as_of))
+
+
+def smtpd_reject_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.smtpd_reject_detail(events(spark, base, as_of))
+
+
+def content_reject_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.content_reject_detail(events(spark, base, as_of))
+
+
+def warning_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.warning_summary(events(spark, base, as_of))
+
+
+def daemon_messages(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.daemon_messages(events(spark, base, as_of))
+
+
+def smtp_exceptions(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.smtp_exceptions(events(spark, base, as_of))
+
+
+def tls_levels(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.tls_levels(events(spark, base, as_of))
+
+
+def inbound_tls_errors(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.inbound_tls_errors(events(spark, base, as_of))
+
+
+def nested_top_k(spark: SparkSession, base: str, as_of=AS_OF, top: int = 5) -> DataFrame:
+    """The daemon-message counts, top leaves per (kind, service) group."""
+    counts = problems.daemon_messages(events(spark, base, as_of))
+    return problems.nested_top_k(counts, ["kind", "service"], "text", top)
+
+
+def queue_id_audit(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return search.queue_id_audit(events(spark, base, as_of))
+
+
+def message_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return search.message_detail(events(spark, base, as_of))
+
+
+def smtpd_sessions(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return sessions.smtpd_sessions(events(spark, base, as_of))
+
+
+def postscreen_sessions(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return sessions.postscreen_sessions(events(spark, base, as_of))
+
+
+def smtpd_connection_stats(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return sessions.smtpd_connection_stats(events(spark, base, as_of))
+
+
+def postscreen_stats(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return sessions.postscreen_stats(events(spark, base, as_of))
+
+
+def postscreen_actions(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return sessions.postscreen_actions(events(spark, base, as_of))
+
+
+def senders_by_recipient(spark: SparkSession, base: str, pattern: str = "northgate-freight.test",
+                         as_of=AS_OF) -> DataFrame:
+    return search.senders_by_recipient(events(spark, base, as_of), pattern)
+
+
+def recipients_by_sender(spark: SparkSession, base: str, pattern: str = "bounce", as_of=AS_OF) -> DataFrame:
+    return search.recipients_by_sender(events(spark, base, as_of), pattern)
+
+
+def normalize_addresses(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return search.normalize_addresses(events(spark, base, as_of), ignore_case=True, verp=1)
+
+
+def resolve_hosts(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return search.resolve_hosts(events(spark, base, as_of))
+
+
+def date_range_filter(spark: SparkSession, base: str, range_text: str = "last week",
+                      report_day: str = "2024-01-17", as_of=AS_OF) -> DataFrame:
+    """Events of a named period relative to ``report_day``."""
+    return filter_days(mail_log_ingest(spark, base, as_of), range_text, report_day).select("seq", "day")
