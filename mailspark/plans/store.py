@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailspark.operators import folders as fo
+from mailspark.operators import landing as ld
 from mailspark.operators import retention as rt
 from mailspark.sources.mailstore import FOLDER_DELETED, FOLDER_JUNK, FOLDER_TOP, load_store
 from mailspark.sources.tables import read_table
@@ -123,3 +124,29 @@ def stale_flagged_messages(spark, base, years=1, as_of=AS_OF):
 
 def unflag_messages(spark, base, years=1, as_of=AS_OF):
     return rt.unflag_messages(_store(spark, base), years=years, as_of=as_of)
+
+
+STORE_TABLES = ["folders", "messages", "folder_properties", "message_properties", "permissions", "headers"]
+
+
+def mailstore_landing(spark, base):
+    """Landing counts of the raw store tables (copies and broken keys included)."""
+    return ld.mailstore_landing({t: read_table(spark, base, t) for t in STORE_TABLES})
+
+
+def fleet_sql(spark, base, sql: str = "SELECT mailbox, id, folder, count, foldersize FROM messagecount",
+              mailbox: str | None = None):
+    return ld.fleet_sql(spark, _store(spark, base), sql, mailbox)
+
+
+def mailbox_json_export(spark, base):
+    users = read_table(spark, base, "users")
+    accounts = users.where(F.col("maildir").isNotNull() & (F.col("maildir") != "")).select(
+        F.col("username").alias("mailbox"), "maildir"
+    )
+    return ld.mailbox_json_export(fo.folder_message_counts(_store(spark, base)), accounts)
+
+
+def store_snapshot_rewrite(spark, base, folder=FOLDER_DELETED, days=30, as_of=AS_OF):
+    """The new messages table: the store less its retention candidates."""
+    return rt.purge_messages(_store(spark, base), folder, days, as_of)[0]
