@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailspark.operators import lifecycle, problems, search, sessions, traffic
+from mailspark.operators import analytics, lifecycle, problems, search, sessions, traffic
 from mailspark.operators.dates import date_range_filter as filter_days
 from mailspark.sources import maillog
 from mailspark.sources.tables import read_table
@@ -181,3 +181,54 @@ def date_range_filter(spark: SparkSession, base: str, range_text: str = "last we
                       report_day: str = "2024-01-17", as_of=AS_OF) -> DataFrame:
     """Events of a named period relative to ``report_day``."""
     return filter_days(mail_log_ingest(spark, base, as_of), range_text, report_day).select("seq", "day")
+
+
+def approx_distinct_parties_per_day(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return analytics.approx_distinct_parties_per_day(events(spark, base, as_of))
+
+
+def delay_percentiles_by_domain(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return analytics.delay_percentiles_by_domain(events(spark, base, as_of))
+
+
+def hot_domain_daily_traffic(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return analytics.hot_domain_daily_traffic(lifecycle.with_lifecycle(events(spark, base, as_of)))
+
+
+def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: int = 10) -> DataFrame:
+    """All log reports from one parse (the event table is materialized once)."""
+    ev = events(spark, base, as_of)
+    lc = maillog.materialize(lifecycle.with_lifecycle(ev))
+    dated = maillog.dated_lines(log_lines(spark, base), as_of)
+    g = traffic.grand_totals(ev, dated)
+    totals = [c for c, t in g.dtypes if t in ("bigint", "int")]
+    counts = ["count"]
+    return analytics.summary_report([
+        ("Grand totals", g, [], totals),
+        ("Per-day traffic summary", traffic.traffic_per_day(ev), ["day"],
+         ["received", "delivered", "deferred", "bounced", "rejected"]),
+        ("Per-hour traffic daily average", traffic.traffic_per_hour(ev), ["hour"],
+         ["received", "delivered", "deferred", "bounced", "rejected"]),
+        ("Host/domain summary: message delivery", traffic.recipient_domain_summary(lc, top), ["domain"],
+         ["delivered", "bytes", "deferred", "avg_delay", "max_delay"]),
+        ("Host/domain summary: messages received", traffic.sender_domain_summary(lc, top), ["domain"],
+         ["messages", "bytes"]),
+        ("Senders by message count and size", traffic.top_senders(lc, top), ["by", "rank", "sender"], ["value"]),
+        ("Recipients by message count and size", traffic.top_recipients(lc, top), ["by", "rank", "recipient"],
+         ["value"]),
+        ("Message deferral detail", problems.deferral_detail(ev), ["service", "host", "reason"], counts),
+        ("Message bounce detail (by relay)", problems.bounce_detail(ev), ["relay", "reason"], counts),
+        ("Message reject detail", problems.smtpd_reject_detail(ev), ["action", "stage", "reason", "offender"],
+         counts),
+        ("Content reject detail", problems.content_reject_detail(ev), ["action", "part", "text"], counts),
+        ("Warnings", problems.warning_summary(ev), ["service", "text"], counts),
+        ("Fatal errors, panics and master daemon messages", problems.daemon_messages(ev),
+         ["kind", "service", "text"], counts),
+        ("smtp delivery failures", problems.smtp_exceptions(ev), ["message", "host"], counts),
+        ("Expired messages by last relay", traffic.expired_detail(lc), ["relay"], ["messages"]),
+        ("smtpd connections", sessions.smtpd_connection_stats(ev), ["level", "group"],
+         ["connections", "total_seconds", "avg_seconds", "max_seconds"]),
+        ("postscreen sessions", sessions.postscreen_stats(ev), ["level", "group"],
+         ["connections", "total_seconds", "avg_seconds", "max_seconds"]),
+        ("Messages with no size data", traffic.messages_without_size(lc), ["host", "qid", "epoch"], ["recipient"]),
+    ])
