@@ -144,16 +144,19 @@ def scan_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return joined.select(seq.cast("bigint").alias("seq"), "file", "value")
 
 
-def dated_lines(lines: DataFrame, as_of) -> DataFrame:
+def dated_lines(lines: DataFrame, as_of, dedupe: bool = True) -> DataFrame:
     """Dated syslog lines: ``(seq, ts, day, host, rest)`` of any program.
 
     ``lines`` has ``seq`` and ``value``; rows repeated with the same ``seq``
-    are re-shipped copies and count once.
+    are re-shipped copies and count once (streams de-duplicate themselves,
+    within their watermark, so they pass ``dedupe=False``).
     """
     d = _as_of_date(as_of)
     # De-duplicate first: the shuffle on seq that copies need anyway also
     # spreads the pattern work over all tasks, however the input is split.
-    unique = lines.select(F.col("seq").cast("bigint").alias("seq"), "value").dropDuplicates(["seq"])
+    unique = lines.select(F.col("seq").cast("bigint").alias("seq"), "value")
+    if dedupe:
+        unique = unique.dropDuplicates(["seq"])
     stripped = unique.select("seq", F.regexp_replace(F.col("value"), ID_TAG_RE, "$1: ").alias("v"))
     v = F.col("v")
     month_map = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
@@ -354,9 +357,9 @@ def classify(ml: DataFrame) -> DataFrame:
     )
 
 
-def mail_events(lines: DataFrame, as_of, syslog_name: str = "postfix") -> DataFrame:
+def mail_events(lines: DataFrame, as_of, syslog_name: str = "postfix", dedupe: bool = True) -> DataFrame:
     """The full typed event table (all fields), one row per mail-system line."""
-    return classify(mail_lines(dated_lines(lines, as_of), syslog_name))
+    return classify(mail_lines(dated_lines(lines, as_of, dedupe), syslog_name))
 
 
 def materialize(events: DataFrame) -> DataFrame:
