@@ -150,3 +150,13 @@ def mailbox_json_export(spark, base):
 def store_snapshot_rewrite(spark, base, folder=FOLDER_DELETED, days=30, as_of=AS_OF):
     """The new messages table: the store less its retention candidates."""
     return rt.purge_messages(_store(spark, base), folder, days, as_of)[0]
+
+
+def spam_model_training(spark, base, days=7, as_of=AS_OF):
+    """Held-out predictions of a spam model trained on the junk and ham training sets."""
+    from mailspark.operators import training
+
+    st = _store(spark, base)
+    frame = training.training_frame(st, read_table(spark, base, "headers"), rt.junk_training_set(st, days, as_of),
+                                     rt.ham_training_set(st))
+    return training.train_spam_model(frame)[1]
