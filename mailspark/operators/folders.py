@@ -285,3 +285,70 @@ def typed_properties(store: Store) -> DataFrame:
 
 def message_class(store: Store) -> DataFrame:
     return message_tag(store, TAG_MESSAGE_CLASS, "propval_str", "message_class")
+
+
+# Reference SQL (DuckDB) for the views above, over the raw tables by name.
+
+FOLDER_LIST_SQL = """
+SELECT DISTINCT f.mailbox, f.folder_id, f.parent_id, p.propval_str AS foldername
+FROM folders f
+JOIN folder_properties p
+  ON p.mailbox = f.mailbox AND p.folder_id = f.folder_id AND p.proptag = 805371935
+"""
+
+FOLDERS_WITH_PERMISSIONS_SQL = f"""
+SELECT fl.* FROM ({FOLDER_LIST_SQL}) fl
+WHERE EXISTS (SELECT 1 FROM permissions p WHERE p.mailbox = fl.mailbox AND p.folder_id = fl.folder_id)
+"""
+
+PERMISSION_SEARCH_SQL = f"""
+SELECT DISTINCT p.mailbox, p.folder_id, fl.foldername, p.username, p.permission
+FROM permissions p
+JOIN ({FOLDER_LIST_SQL}) fl ON fl.mailbox = p.mailbox AND fl.folder_id = p.folder_id
+WHERE p.username = 'default' AND regexp_matches(fl.foldername, 'inbox', 'i') AND p.permission >= 2
+"""
+
+FOLDER_SUBTREE_SQL = """
+WITH RECURSIVE f AS (SELECT DISTINCT mailbox, folder_id, parent_id FROM folders),
+t(mailbox, folder_id, depth) AS (
+    SELECT mailbox, folder_id, 0 FROM f WHERE folder_id = 13
+    UNION
+    SELECT f.mailbox, f.folder_id, t.depth + 1
+    FROM t JOIN f ON f.mailbox = t.mailbox AND f.parent_id = t.folder_id
+    WHERE f.folder_id <> 13
+)
+SELECT mailbox, folder_id, CAST(min(depth) AS INTEGER) AS depth FROM t GROUP BY mailbox, folder_id
+"""
+
+FOLDER_MESSAGE_COUNTS_SQL = f"""
+WITH fl AS ({FOLDER_LIST_SQL}),
+m AS (SELECT DISTINCT mailbox, message_id, parent_fid, message_size, is_deleted FROM messages)
+SELECT fl.mailbox, fl.folder_id, fl.foldername,
+       CAST(count(m.message_id) AS BIGINT) AS messages, CAST(sum(m.message_size) AS BIGINT) AS bytes
+FROM fl LEFT JOIN m ON m.mailbox = fl.mailbox AND m.parent_fid = fl.folder_id AND m.is_deleted = 0
+WHERE fl.parent_id > 1
+GROUP BY fl.mailbox, fl.folder_id, fl.foldername
+"""
+
+MAILBOX_TOTALS_SQL = f"""
+SELECT mailbox, CAST(sum(messages) AS BIGINT) AS messages, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM ({FOLDER_MESSAGE_COUNTS_SQL}) c
+GROUP BY ROLLUP (mailbox)
+"""
+
+TYPED_PROPERTIES_SQL = """
+WITH props AS (
+    SELECT mailbox, 'folder' AS entity, folder_id AS id, proptag, propval_str, propval_long,
+           907214879 AS class_tag FROM folder_properties
+    UNION ALL
+    SELECT mailbox, 'message', message_id, proptag, propval_str, propval_long, 1703967 FROM message_properties
+)
+SELECT mailbox, entity, id,
+       max(CASE WHEN proptag = 805371935 THEN propval_str END) AS name,
+       max(CASE WHEN proptag = class_tag THEN propval_str END) AS class,
+       max(CASE WHEN proptag = 3604511 THEN propval_str END) AS subject,
+       make_timestamp((max(CASE WHEN proptag = 805830720 THEN propval_long END) // 10000000 - 11644473600)
+                      * 1000000) AS modified,
+       max(CASE WHEN proptag = 1081540619 THEN propval_long END) AS spam
+FROM props GROUP BY mailbox, entity, id
+"""

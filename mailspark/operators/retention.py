@@ -321,3 +321,76 @@ def unflag_messages(store: Store, years: int = 1, as_of="2024-01-31", flag_tag:
         F.when(hit, F.lit(False)).otherwise(F.lit(None).cast("boolean")).alias("flagged"),
         hit.alias("changed"),
     )
+
+
+# Reference SQL (DuckDB) with the default parameters, over the raw tables by name.
+
+MODIFIED_SQL = """
+SELECT mailbox, message_id,
+       make_timestamp((max(propval_long) // 10000000 - 11644473600) * 1000000) AS modified
+FROM message_properties WHERE proptag = 805830720 AND propval_long IS NOT NULL GROUP BY mailbox, message_id
+"""
+
+RETENTION_CANDIDATES_SQL = f"""
+WITH RECURSIVE f AS (SELECT DISTINCT mailbox, folder_id, parent_id FROM folders),
+t(mailbox, folder_id) AS (
+    SELECT mailbox, folder_id FROM f WHERE folder_id = 11
+    UNION
+    SELECT f.mailbox, f.folder_id FROM t JOIN f ON f.mailbox = t.mailbox AND f.parent_id = t.folder_id
+    WHERE f.folder_id <> 11
+),
+notes AS (SELECT DISTINCT mailbox, folder_id FROM folder_properties
+          WHERE proptag = 907214879 AND propval_str = 'IPF.Note'),
+m AS (SELECT DISTINCT mailbox, message_id, parent_fid FROM messages)
+SELECT m.mailbox, m.message_id, m.parent_fid, md.modified
+FROM m
+JOIN t ON t.mailbox = m.mailbox AND t.folder_id = m.parent_fid
+JOIN notes n ON n.mailbox = m.mailbox AND n.folder_id = m.parent_fid
+JOIN ({MODIFIED_SQL}) md ON md.mailbox = m.mailbox AND md.message_id = m.message_id
+WHERE m.parent_fid <> 14 AND md.modified < TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+JUNK_TRAINING_SET_SQL = """
+WITH m AS (SELECT DISTINCT mailbox, message_id, parent_fid, is_deleted, mid_string FROM messages),
+d AS (SELECT mailbox, message_id,
+             make_timestamp((max(propval_long) // 10000000 - 11644473600) * 1000000) AS delivered
+      FROM message_properties WHERE proptag = 235274304 AND propval_long IS NOT NULL GROUP BY mailbox, message_id)
+SELECT m.mailbox, m.message_id, coalesce(m.mid_string, '') AS mid_string
+FROM m JOIN d ON d.mailbox = m.mailbox AND d.message_id = m.message_id
+WHERE m.parent_fid = 23 AND m.is_deleted = 0 AND d.delivered < TIMESTAMP '2024-01-24 00:00:00'
+"""
+
+HAM_TRAINING_SET_SQL = """
+WITH m AS (SELECT DISTINCT mailbox, message_id, parent_fid, is_deleted, mid_string FROM messages),
+hf AS (SELECT DISTINCT f.mailbox, f.folder_id FROM folders f
+       JOIN folder_properties p ON p.mailbox = f.mailbox AND p.folder_id = f.folder_id AND p.proptag = 805371935
+       WHERE f.parent_id = 9 AND lower(p.propval_str) = 'train-ham')
+SELECT m.mailbox, m.message_id, coalesce(m.mid_string, '') AS mid_string
+FROM m JOIN hf ON hf.mailbox = m.mailbox AND hf.folder_id = m.parent_fid
+WHERE m.is_deleted = 0
+"""
+
+SPAM_HEADER_ROUTING_SQL = """
+WITH m AS (SELECT DISTINCT mailbox, message_id FROM messages),
+v AS (SELECT mailbox, message_id,
+             bool_or(coalesce(lower(name) IN ('x-spam', 'x-spam-flag') AND lower(value) = 'yes', false)) AS spam
+      FROM headers GROUP BY mailbox, message_id)
+SELECT m.mailbox, m.message_id, coalesce(v.spam, false) AS spam,
+       CASE WHEN coalesce(v.spam, false) THEN 'Junk' ELSE 'Inbox' END AS target
+FROM m LEFT JOIN v ON v.mailbox = m.mailbox AND v.message_id = m.message_id
+"""
+
+MOVE_MESSAGES_SQL = """
+SELECT DISTINCT mailbox, message_id, CASE WHEN parent_fid = 23 THEN 11 ELSE parent_fid END AS parent_fid,
+       message_size, is_deleted, read_state, mid_string
+FROM messages
+"""
+
+ORPHAN_DATAFILES_SQL = """
+SELECT f.mailbox, f.path, max(f.length) AS bytes
+FROM files f
+WHERE f.mailbox IS NOT NULL AND contains(f.path, '/eml/')
+  AND NOT EXISTS (SELECT 1 FROM messages m
+                  WHERE m.mailbox = f.mailbox AND m.mid_string = regexp_extract(f.path, '[^/]*$'))
+GROUP BY f.mailbox, f.path
+"""
