@@ -7,8 +7,8 @@ step is an equi-join of the current frontier with the folder edges on
 loop runs once per tree level, never once per row.  Because a folder has
 exactly one parent, a walk down from a folder can only come back to that
 same folder (through a corrupt cycle), and that is excluded, so the walk
-always ends.  Frontiers are checkpointed to the shared checkpoint folder to
-keep each step's plan short.
+always ends.  Each level is written to the shared checkpoint folder, which
+keeps each step's plan short and makes a lost executor cost one level.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailspark.session import checkpoint_dir
+from mailspark.session import materialize
 from mailspark.sources.mailstore import (
     TAG_CONTAINER_CLASS,
     TAG_DISPLAY_NAME,
@@ -51,9 +51,8 @@ PERMISSION_NAMES = [
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write one walk level to the shared checkpoint folder, cutting the lineage."""
+    return materialize(df, "folder-level")
 
 
 def folder_names(store: Store) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mailspark.operators.folders import message_tag
 from mailspark.operators.retention import spam_header_routing
-from mailspark.session import checkpoint_dir
+from mailspark.session import materialize
 from mailspark.sources.mailstore import TAG_SUBJECT, Store
 
 HASHED_FEATURES = 1 << 16
@@ -63,9 +63,8 @@ def spam_pipeline() -> Pipeline:
 
 def train_spam_model(frame: DataFrame, test_percent: int = 20) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split; return the model and held-out predictions."""
-    checkpoint_dir(frame.sparkSession)
-    # The optimizer iterates over the training rows many times: read them once.
-    frame = frame.checkpoint(eager=True)
+    # The optimizer iterates over the training rows many times: compute them once.
+    frame = materialize(frame, "spam-training")
     train, test = split(frame, test_percent)
     model = spam_pipeline().fit(train)
     pred = model.transform(test).select(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "mailspark", cores: int = 8, partitions: int = 8) -> SparkSession:
@@ -26,14 +27,26 @@ def local_session(app: str = "mailspark", cores: int = 8, partitions: int = 8) -
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is unset (a local run) is a fresh private folder
-    made and registered.
+    Only when nothing is configured (a local run) is a private folder made
+    and registered with the Spark context.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="mailspark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(d)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
     return d
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    The written table cuts the lineage (lost executors do not recompute the
+    plan behind it) and is computed exactly once; readers of it get column
+    pruning and filter pushdown from the Parquet scan.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from mailspark.session import local_session
+from mailspark.session import checkpoint_dir, local_session
 
 
 def data_dir(sf: str = "sf0.01") -> str:
@@ -15,8 +15,7 @@ def data_dir(sf: str = "sf0.01") -> str:
 def spark():
     s = local_session("mailspark-tests", cores=4, partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mailspark-test-ckpt-"))
+    checkpoint_dir(s)
     yield s
 
 
