@@ -55,3 +55,8 @@ def directory_load(spark: SparkSession, base: str) -> DataFrame:
 def store_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Accounts that own a store, as (mailbox, maildir)."""
     return dr.has_store(read_table(spark, base, "users")).select(F.col("username").alias("mailbox"), "maildir")
+
+
+def write_account_dimension(spark: SparkSession, base: str, path: str) -> None:
+    """The account dimension written as a table."""
+    directory_load(spark, base).write.mode("overwrite").parquet(path)

@@ -232,3 +232,8 @@ def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: in
          ["connections", "total_seconds", "avg_seconds", "max_seconds"]),
         ("Messages with no size data", traffic.messages_without_size(lc), ["host", "qid", "epoch"], ["recipient"]),
     ])
+
+
+def write_ingest(spark: SparkSession, base: str, events_path: str, dead_letter_path: str, as_of=AS_OF) -> None:
+    """One-shot ingest: events by day and dead letters by stage."""
+    maillog.write_event_tables(events(spark, base, as_of), events_path, dead_letter_path)

@@ -160,3 +160,24 @@ def spam_model_training(spark, base, days=7, as_of=AS_OF):
     frame = training.training_frame(st, read_table(spark, base, "headers"), rt.junk_training_set(st, days, as_of),
                                      rt.ham_training_set(st))
     return training.train_spam_model(frame)[1]
+
+
+def rewrite_snapshot(spark, base, out_dir: str, folder=FOLDER_DELETED, days=30, as_of=AS_OF) -> str:
+    """Write a new store snapshot without the retention candidates; rerunning is a no-op.
+
+    The snapshot id names the parameters, so the same request always lands
+    in the same folder and an existing snapshot is kept as it is.
+    """
+    msgs, props = rt.purge_messages(_store(spark, base), folder, days, as_of)
+    snapshot_id = f"purge-folder{folder}-days{days}-asof{str(as_of)[:10]}"
+    return ld.write_snapshot({"messages": msgs, "message_properties": props}, out_dir, snapshot_id)
+
+
+def write_backup_manifest(spark, base, path: str) -> None:
+    """The backup manifest written partitioned by label."""
+    rt.backup_manifest(_store(spark, base)).write.mode("overwrite").partitionBy("label").parquet(path)
+
+
+def export_mailbox_json(spark, base, path: str) -> None:
+    """One JSON document per mailbox."""
+    ld.write_json_documents(mailbox_json_export(spark, base), path)

@@ -383,3 +383,9 @@ def resolve_client_domain(col: str = "client") -> Column:
     """Folded domain of a client text ('pickup' stays 'pickup')."""
     c = F.col(col)
     return F.when(c == "pickup", c).otherwise(resolve_host(c))
+
+
+def write_event_tables(events: DataFrame, events_path: str, dead_letter_path: str, mode: str = "overwrite") -> None:
+    """Write the event table partitioned by day and the dead letters partitioned by stage."""
+    ingest_view(events).write.mode(mode).partitionBy("day").parquet(events_path)
+    unparsed_lines(events).write.mode(mode).partitionBy("stage").parquet(dead_letter_path)
