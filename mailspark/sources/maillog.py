@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailspark.functions.hosts import resolve_host
+from mailspark.functions.patterns import match_groups, with_lateral
 from mailspark.session import materialize as write_and_read
 
 _PRI = r"(?:<\d{1,3}>(?:[1-9]\d*\s+|\s*))?"
@@ -160,31 +161,32 @@ def dated_lines(lines: DataFrame, as_of, dedupe: bool = True) -> DataFrame:
     stripped = unique.select("seq", F.regexp_replace(F.col("value"), ID_TAG_RE, "$1: ").alias("v"))
     v = F.col("v")
     month_map = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    fmt = F.when(v.rlike("^" + RFC3339_RE), F.lit(1)).when(v.rlike("^" + TRADITIONAL_RE), F.lit(2))
-    marked = stripped.select("seq", "v", fmt.alias("fmt")).where(F.col("fmt").isNotNull())
+    # One match per line: RFC 3339 first, the traditional form only where it fails.
+    with_rfc = with_lateral(stripped, r=match_groups(v, "^" + RFC3339_RE, 8))
+    r = F.col("r")
+    marked = with_lateral(with_rfc, t=F.when(r.isNull(), match_groups(v, "^" + TRADITIONAL_RE, 7)))
+    marked = marked.where(r.isNotNull() | F.col("t").isNotNull())
+    t = F.col("t")
 
-    def g(pat, i):
-        return F.regexp_extract(v, "^" + pat, i)
+    def ri(i):
+        return r[i].cast("int")
 
-    def gi(pat, i):
-        return g(pat, i).cast("int")
+    def ti(i):
+        return t[i].cast("int")
 
-    t_month = month_map[g(TRADITIONAL_RE, 1)]
+    t_month = month_map[t[0]]
     t_year = F.lit(d.year) - F.when(t_month > F.lit(d.month), 1).otherwise(0)
-    rfc = F.col("fmt") == 1
+    rfc = r.isNotNull()
     ts = F.when(
-        rfc,
-        F.try_make_timestamp_ntz(gi(RFC3339_RE, 1), gi(RFC3339_RE, 2), gi(RFC3339_RE, 3),
-                                 gi(RFC3339_RE, 4), gi(RFC3339_RE, 5), gi(RFC3339_RE, 6)),
+        rfc, F.try_make_timestamp_ntz(ri(0), ri(1), ri(2), ri(3), ri(4), ri(5)),
     ).otherwise(
-        F.try_make_timestamp_ntz(t_year, t_month, gi(TRADITIONAL_RE, 2),
-                                 gi(TRADITIONAL_RE, 3), gi(TRADITIONAL_RE, 4), gi(TRADITIONAL_RE, 5)),
+        F.try_make_timestamp_ntz(t_year, t_month, ti(1), ti(2), ti(3), ti(4)),
     )
     out = marked.select(
         "seq",
         ts.alias("ts"),
-        F.when(rfc, g(RFC3339_RE, 7)).otherwise(g(TRADITIONAL_RE, 6)).alias("host"),
-        F.when(rfc, g(RFC3339_RE, 8)).otherwise(g(TRADITIONAL_RE, 7)).alias("rest"),
+        F.when(rfc, r[6]).otherwise(t[5]).alias("host"),
+        F.when(rfc, r[7]).otherwise(t[6]).alias("rest"),
     ).where(F.col("ts").isNotNull())
     return out.withColumn("day", F.to_date("ts"))
 
@@ -196,14 +198,17 @@ def _program_res(syslog_name: str) -> tuple[str, str]:
     return with_pid, bare
 
 
-def _postscreen_fields(p: Column) -> tuple[Column, Column, Column, Column]:
-    """First matching postscreen pattern: action, ip, port, detail.
+def _postscreen_index(p: Column) -> Column:
+    """1-based index of the first postscreen pattern that matches ``p``, 0 if none."""
+    return F.array_position(F.array(*[p.rlike(pat) for pat in POSTSCREEN_PATTERNS]), True)
 
-    The index of the first pattern that matches picks that pattern, and
-    only it is used to extract the groups, so the expression stays small.
+
+def _postscreen_fields(p: Column, idx: Column) -> tuple[Column, Column, Column, Column]:
+    """Action, ip, port and detail of the first matching postscreen pattern.
+
+    ``idx`` (from ``_postscreen_index``) picks that pattern, and only it is
+    used to extract the groups, so the expression stays small.
     """
-    hits = F.array(*[p.rlike(pat) for pat in POSTSCREEN_PATTERNS])
-    idx = F.array_position(hits, True)
     # Patterns with three groups get an empty fourth group appended.
     padded = [pat if re.compile(pat).groups >= 4 else pat + "()" for pat in POSTSCREEN_PATTERNS]
     pat = F.element_at(F.array(*[F.lit(x) for x in padded]), idx.cast("int"))
@@ -217,27 +222,30 @@ def mail_lines(dated: DataFrame, syslog_name: str = "postfix") -> DataFrame:
     """Mail-system lines with ``service, pid, qid, payload`` split off."""
     with_pid, bare = _program_res(syslog_name)
     r = F.col("rest")
-    m1 = r.rlike(with_pid)
-    m2 = r.rlike(bare)
-    svc_path = F.regexp_extract(r, with_pid, 1)
-    service = F.when(m1, F.substring_index(svc_path, "/", -1)).when(m2, F.regexp_extract(r, bare, 1))
-    pid = F.when(m1, F.regexp_extract(r, with_pid, 2)).when(m2, _nz(F.regexp_extract(r, bare, 2)))
+    # One match each for the program forms and for the queue-id/body split;
+    # the bare form is tried only where the form with a pid fails.
+    w = F.col("_w")
+    b = F.col("_b")
+    programs = with_lateral(dated, _w=match_groups(r, with_pid, 3))
+    programs = with_lateral(programs, _b=F.when(w.isNull(), match_groups(r, bare, 3)))
+    programs = programs.where(w.isNotNull() | b.isNotNull())
+    service = F.when(w.isNotNull(), F.substring_index(w[0], "/", -1)).otherwise(b[0])
+    pid = F.when(w.isNotNull(), w[1]).otherwise(_nz(b[1]))
+    # Head, optional queue id, and the body when the rest is a single line.
+    tail = rf"(?:({QID_RE}):\h+)?(?:(.*)$)?"
     head_pid = r"^[^\[]*\[\d+\]:?\h+(?:-\s+)?"
     head_bare = r"^postfix(?:-script)?:?\h+(?:-\s+)?"
-    head = F.when(pid.isNotNull() & r.rlike(head_pid), F.lit(True)).otherwise(F.lit(False))
-    qid_pid = F.regexp_extract(r, head_pid + rf"({QID_RE}):\h+", 1)
-    qid_bare = F.regexp_extract(r, head_bare + rf"({QID_RE}):\h+", 1)
-    body_pid = F.regexp_extract(r, head_pid + rf"(?:(?:{QID_RE}):\h+)?(.*)$", 1)
-    body_bare = F.regexp_extract(r, head_bare + rf"(?:(?:{QID_RE}):\h+)?(.*)$", 1)
-    return (
-        dated.where(m1 | m2)
-        .select(
-            "seq", "ts", "day", "host",
-            service.alias("service"),
-            pid.cast("bigint").alias("pid"),
-            _nz(F.when(head, qid_pid).otherwise(qid_bare)).alias("qid"),
-            F.trim(F.when(head, body_pid).otherwise(body_bare)).alias("payload"),
-        )
+    split_pid = F.when(pid.isNotNull(), match_groups(r, head_pid + tail, 2))
+    typed = programs.select(
+        "seq", "ts", "day", "host", "rest", service.alias("service"), pid.cast("bigint").alias("pid"),
+        split_pid.alias("_h"),
+    )
+    h = F.col("_h")
+    parts = F.when(h.isNotNull(), h).otherwise(F.coalesce(match_groups(r, head_bare + tail, 2), F.array(F.lit(""), F.lit(""))))
+    return typed.select(
+        "seq", "ts", "day", "host", "service", "pid",
+        _nz(parts[0]).alias("qid"),
+        F.trim(parts[1]).alias("payload"),
     )
 
 
@@ -246,14 +254,25 @@ def classify(ml: DataFrame) -> DataFrame:
     p = F.col("payload")
     s = F.col("service")
     smtpd_family = s.isin("smtpd", "postscreen", "pickup")
-    ps_action, ps_ip, ps_port, ps_detail = (F.when(s == "postscreen", c) for c in _postscreen_fields(p))
-    delivery = p.rlike(DELIVERY_RE)
-    status = F.regexp_extract(p, DELIVERY_RE, 6)
-    d_rest = F.regexp_extract(p, DELIVERY_RE, 7)
+    # Delivery and warning lines are matched once; their groups are read
+    # from the arrays (index 0 is group 1).
+    dg = F.col("_d")
+    wg = F.col("_wn")
+    ml = ml.select(
+        "*",
+        F.when(p.startswith("to=<"), match_groups(p, DELIVERY_RE, 7)).alias("_d"),
+        F.when(p.startswith("warning") | p.startswith("panic") | p.startswith("fatal"),
+               match_groups(p, WARNING_RE, 2)).alias("_wn"),
+        F.when(s == "postscreen", _postscreen_index(p)).alias("_psi"),
+    )
+    ps_action, ps_ip, ps_port, ps_detail = _postscreen_fields(p, F.col("_psi"))
+    delivery = dg.isNotNull()
+    status = dg[5]
+    d_rest = dg[6]
     smtp_exc = p.rlike(SMTP_EXC_PORT_AFTER_RE) | p.rlike(SMTP_EXC_PORT_BEFORE_RE)
 
     kind = (
-        F.when(p.rlike(WARNING_RE), F.regexp_extract(p, WARNING_RE, 1))
+        F.when(wg.isNotNull(), wg[0])
         .when((s == "cleanup") & p.rlike(CONTENT_RE), F.lit("content_action"))
         .when(s == "master", F.lit("master"))
         .when(
@@ -295,7 +314,7 @@ def classify(ml: DataFrame) -> DataFrame:
     def x(pat, i):
         return F.regexp_extract(p, pat, i)
 
-    relay_raw = F.regexp_replace(x(DELIVERY_RE, 3), r":\d+$", "")
+    relay_raw = F.regexp_replace(dg[2], r":\d+$", "")
     is_del = kc.isin("sent", "forwarded", "deferred", "bounced")
     smtp_dest = F.when(p.rlike(SMTP_EXC_PORT_AFTER_RE), x(SMTP_EXC_PORT_AFTER_RE, 1)).otherwise(x(SMTP_EXC_PORT_BEFORE_RE, 1))
     smtp_msg = F.when(p.rlike(SMTP_EXC_PORT_AFTER_RE), x(SMTP_EXC_PORT_AFTER_RE, 2)).otherwise(x(SMTP_EXC_PORT_BEFORE_RE, 2))
@@ -316,7 +335,7 @@ def classify(ml: DataFrame) -> DataFrame:
               F.when(p.rlike(ADDR_FROM_RE), x(ADDR_FROM_RE, 1)))
     )
     recipient = (
-        F.when(is_del, x(DELIVERY_RE, 1))
+        F.when(is_del, dg[0])
         .when(kc.isin("smtpd_action", "content_action"), F.when(p.rlike(ADDR_TO_RE), x(ADDR_TO_RE, 1)))
     )
     action = (
@@ -328,7 +347,7 @@ def classify(ml: DataFrame) -> DataFrame:
         .when(kc == "content_action", x(CONTENT_RE, 2))
     )
     reason = (
-        F.when(kc.isin("warning", "fatal", "panic"), x(WARNING_RE, 2))
+        F.when(kc.isin("warning", "fatal", "panic"), wg[1])
         .when(kc == "content_action", x(CONTENT_RE, 3))
         .when(kc == "smtpd_action", _nz(x(SMTPD_DETAIL_RE, 3)))
         .when(kc == "tls_error", tls_msg)
@@ -342,12 +361,12 @@ def classify(ml: DataFrame) -> DataFrame:
         sender.alias("sender"),
         F.when(kc == "sized", x(SIZED_RE, 2).cast("bigint")).alias("size"),
         recipient.alias("recipient"),
-        F.when(is_del, _nz(x(DELIVERY_RE, 2))).alias("orig_to"),
+        F.when(is_del, _nz(dg[1])).alias("orig_to"),
         F.when(is_del, relay_raw).when(kc == "smtp_exception", smtp_dest).alias("relay"),
-        F.when(is_del, F.try_to_number(F.trim(x(DELIVERY_RE, 4)), F.lit("9999999999.999999")).cast("decimal(20,6)")
+        F.when(is_del, F.try_to_number(F.trim(dg[3]), F.lit("9999999999.999999")).cast("decimal(20,6)")
                ).alias("delay"),
-        F.when(is_del, _nz(x(DELIVERY_RE, 5))).alias("tls"),
-        F.when(is_del, x(DELIVERY_RE, 7)).alias("status_text"),
+        F.when(is_del, _nz(dg[4])).alias("tls"),
+        F.when(is_del, dg[6]).alias("status_text"),
         action.alias("action"),
         stage_col.alias("stage"),
         reason.alias("reason"),
