@@ -20,10 +20,11 @@ SEP = "\u0001"
 def match_groups(col: Column, pattern: str, groups: int) -> Column:
     """Groups 1..``groups`` of ``pattern`` matched at the start of ``col``.
 
-    Returns an array of strings (index 0 is group 1), or null where the
-    pattern does not match or ``col`` is null.  A group that took no part in
-    the match is ``""``, as ``regexp_extract`` gives.  ``pattern`` must be
-    anchored with ``^``.
+    Returns an array of ``groups`` strings (index 0 is group 1).  Where the
+    pattern does not match, every element is null, so ``g[0].isNotNull()``
+    tells a match; a group that took no part in a match is ``""``, as
+    ``regexp_extract`` gives.  A null ``col`` gives a null array.
+    ``pattern`` must be anchored with ``^``.
     """
     if not pattern.startswith("^"):
         raise ValueError("match_groups needs a pattern anchored with '^'")
@@ -31,9 +32,15 @@ def match_groups(col: Column, pattern: str, groups: int) -> Column:
     # pattern picks; it only makes the rewrite swallow the rest of the text.
     whole = f"^(?:{pattern})(?s:.*)"
     replacement = "".join(f"{SEP}${i}" for i in range(1, groups + 1))
-    rewritten = F.regexp_replace(col, F.lit(whole), F.lit(replacement))
-    fast = F.when(rewritten.startswith(SEP), F.slice(F.split(rewritten, SEP), 2, groups))
-    exact = F.when(col.rlike(pattern), F.array(*[F.regexp_extract(col, pattern, i) for i in range(1, groups + 1)]))
+    nulls = F.array_repeat(F.lit(None).cast("string"), groups)
+    # A match splits into ["", g1, ..., gn]; other text into [text].  Padding
+    # with nulls and dropping the head gives the groups or all nulls, reading
+    # the rewritten text once.
+    parts = F.split(F.regexp_replace(col, F.lit(whole), F.lit(replacement)), SEP)
+    fast = F.slice(F.concat(parts, nulls), 2, groups)
+    exact = F.when(
+        col.rlike(pattern), F.array(*[F.regexp_extract(col, pattern, i) for i in range(1, groups + 1)])
+    ).otherwise(nulls)
     return F.when(col.contains(SEP), exact).otherwise(fast)
 
 

@@ -164,8 +164,8 @@ def dated_lines(lines: DataFrame, as_of, dedupe: bool = True) -> DataFrame:
     # One match per line: RFC 3339 first, the traditional form only where it fails.
     with_rfc = with_lateral(stripped, r=match_groups(v, "^" + RFC3339_RE, 8))
     r = F.col("r")
-    marked = with_lateral(with_rfc, t=F.when(r.isNull(), match_groups(v, "^" + TRADITIONAL_RE, 7)))
-    marked = marked.where(r.isNotNull() | F.col("t").isNotNull())
+    marked = with_lateral(with_rfc, t=F.when(r[0].isNull(), match_groups(v, "^" + TRADITIONAL_RE, 7)))
+    marked = marked.where(r[0].isNotNull() | F.col("t")[0].isNotNull())
     t = F.col("t")
 
     def ri(i):
@@ -176,7 +176,7 @@ def dated_lines(lines: DataFrame, as_of, dedupe: bool = True) -> DataFrame:
 
     t_month = month_map[t[0]]
     t_year = F.lit(d.year) - F.when(t_month > F.lit(d.month), 1).otherwise(0)
-    rfc = r.isNotNull()
+    rfc = r[0].isNotNull()
     ts = F.when(
         rfc, F.try_make_timestamp_ntz(ri(0), ri(1), ri(2), ri(3), ri(4), ri(5)),
     ).otherwise(
@@ -227,10 +227,10 @@ def mail_lines(dated: DataFrame, syslog_name: str = "postfix") -> DataFrame:
     w = F.col("_w")
     b = F.col("_b")
     programs = with_lateral(dated, _w=match_groups(r, with_pid, 3))
-    programs = with_lateral(programs, _b=F.when(w.isNull(), match_groups(r, bare, 3)))
-    programs = programs.where(w.isNotNull() | b.isNotNull())
-    service = F.when(w.isNotNull(), F.substring_index(w[0], "/", -1)).otherwise(b[0])
-    pid = F.when(w.isNotNull(), w[1]).otherwise(_nz(b[1]))
+    programs = with_lateral(programs, _b=F.when(w[0].isNull(), match_groups(r, bare, 3)))
+    programs = programs.where(w[0].isNotNull() | b[0].isNotNull())
+    service = F.when(w[0].isNotNull(), F.substring_index(w[0], "/", -1)).otherwise(b[0])
+    pid = F.when(w[0].isNotNull(), w[1]).otherwise(_nz(b[1]))
     # Head, optional queue id, and the body when the rest is a single line.
     tail = rf"(?:({QID_RE}):\h+)?(?:(.*)$)?"
     head_pid = r"^[^\[]*\[\d+\]:?\h+(?:-\s+)?"
@@ -241,11 +241,15 @@ def mail_lines(dated: DataFrame, syslog_name: str = "postfix") -> DataFrame:
         split_pid.alias("_h"),
     )
     h = F.col("_h")
-    parts = F.when(h.isNotNull(), h).otherwise(F.coalesce(match_groups(r, head_bare + tail, 2), F.array(F.lit(""), F.lit(""))))
-    return typed.select(
+    split = typed.select(
+        "seq", "ts", "day", "host", "service", "pid",
+        F.when(h[0].isNotNull(), h).otherwise(match_groups(r, head_bare + tail, 2)).alias("_parts"),
+    )
+    parts = F.col("_parts")
+    return split.select(
         "seq", "ts", "day", "host", "service", "pid",
         _nz(parts[0]).alias("qid"),
-        F.trim(parts[1]).alias("payload"),
+        F.trim(F.coalesce(parts[1], F.lit(""))).alias("payload"),
     )
 
 
@@ -266,13 +270,13 @@ def classify(ml: DataFrame) -> DataFrame:
         F.when(s == "postscreen", _postscreen_index(p)).alias("_psi"),
     )
     ps_action, ps_ip, ps_port, ps_detail = _postscreen_fields(p, F.col("_psi"))
-    delivery = dg.isNotNull()
+    delivery = dg[0].isNotNull()
     status = dg[5]
     d_rest = dg[6]
     smtp_exc = p.rlike(SMTP_EXC_PORT_AFTER_RE) | p.rlike(SMTP_EXC_PORT_BEFORE_RE)
 
     kind = (
-        F.when(wg.isNotNull(), wg[0])
+        F.when(wg[0].isNotNull(), wg[0])
         .when((s == "cleanup") & p.rlike(CONTENT_RE), F.lit("content_action"))
         .when(s == "master", F.lit("master"))
         .when(

@@ -23,17 +23,20 @@ ROWS = [
 def test_match_groups_equals_regexp_extract(spark):
     df = spark.createDataFrame(ROWS, "p string")
     p = F.col("p")
-    want = F.when(p.rlike(PATTERN), F.array(*[F.regexp_extract(p, PATTERN, i) for i in range(1, 6)]))
+    none = F.array_repeat(F.lit(None).cast("string"), 5)
+    want = F.when(p.isNull(), None).when(
+        p.rlike(PATTERN), F.array(*[F.regexp_extract(p, PATTERN, i) for i in range(1, 6)])
+    ).otherwise(none)
     rows = df.select(match_groups(p, PATTERN, 5).alias("got"), want.alias("want")).collect()
     assert [r.got for r in rows] == [r.want for r in rows]
     assert rows[2].got[0] == f"d{SEP}e@x.org"
     assert rows[1].got[1] == "c@x.org" and rows[0].got[1] == ""
-    assert rows[5].got is None and rows[7].got is None
+    assert rows[5].got == [None] * 5 and rows[7].got is None
 
 
 def test_filters_above_lateral_columns_read_them(spark):
     df = spark.createDataFrame(ROWS, "p string")
-    out = with_lateral(df, g=match_groups(F.col("p"), PATTERN, 5)).where(F.col("g").isNotNull())
+    out = with_lateral(df, g=match_groups(F.col("p"), PATTERN, 5)).where(F.col("g")[0].isNotNull())
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert out.count() == 4  # the line with an inner break does not match
     assert plan.count("regexp_replace") == 1
