@@ -311,8 +311,10 @@ def classify(ml: DataFrame) -> DataFrame:
         .when(s == "smtp", F.lit("smtp"))
         .otherwise(F.lit("service"))
     )
-    k = ml.select("*", kind.alias("kind"), stage.alias("_giveup"), ps_action.alias("_ps_action"),
-                  ps_ip.alias("_ps_ip"), ps_port.alias("_ps_port"), ps_detail.alias("_ps_detail"))
+    # The kind is computed in a lateral step so that filters on it (reports,
+    # streams) read the column instead of copying the whole rule ladder.
+    k = with_lateral(ml, kind=kind, _giveup=stage, _ps_action=ps_action, _ps_ip=ps_ip, _ps_port=ps_port,
+                     _ps_detail=ps_detail)
     kc = F.col("kind")
 
     def x(pat, i):
