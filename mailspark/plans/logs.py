@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailspark.operators import analytics, lifecycle, problems, search, sessions, traffic
 from mailspark.operators.dates import date_range_filter as filter_days
 from mailspark.sources import maillog
+from mailspark.session import derived_table
 from mailspark.sources.tables import read_table
 
 AS_OF = "2024-01-31"
@@ -24,18 +25,27 @@ def log_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def events(spark: SparkSession, base: str, as_of=AS_OF, syslog_name: str = "postfix") -> DataFrame:
-    """The full typed event table of the shipped log, materialized once.
+    """The full typed event table of the shipped log, written once per session.
 
     The table is written to the shared checkpoint folder and read back, as
-    a production ingest writes it once for all reports.  Reading it back also
-    keeps the optimizer from copying the classification expressions into
-    every filter a report puts on ``kind``.
+    a production ingest writes it once for all reports: later reports of the
+    same session and unchanged input read that copy instead of parsing again.
+    Reading it back also gives reports Parquet pruning and pushdown.
     """
-    return maillog.materialize(maillog.mail_events(log_lines(spark, base), as_of, syslog_name))
+    source = f"{base.rstrip('/')}/log_lines.parquet"
+    return derived_table(
+        spark, "events", [source], (str(as_of), syslog_name),
+        lambda: maillog.mail_events(log_lines(spark, base), as_of, syslog_name),
+    )
 
 
 def lifecycle_events(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    return lifecycle.with_lifecycle(events(spark, base, as_of))
+    """Events with their message's epoch, origin, sender, size and last relay, written once."""
+    source = f"{base.rstrip('/')}/log_lines.parquet"
+    return derived_table(
+        spark, "lifecycle", [source], (str(as_of),),
+        lambda: lifecycle.with_lifecycle(events(spark, base, as_of)),
+    )
 
 
 def mail_log_ingest(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -192,13 +202,13 @@ def delay_percentiles_by_domain(spark: SparkSession, base: str, as_of=AS_OF) ->
 
 
 def hot_domain_daily_traffic(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    return analytics.hot_domain_daily_traffic(lifecycle.with_lifecycle(events(spark, base, as_of)))
+    return analytics.hot_domain_daily_traffic(lifecycle_events(spark, base, as_of))
 
 
 def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: int = 10) -> DataFrame:
     """All log reports from one parse (the event table is materialized once)."""
     ev = events(spark, base, as_of)
-    lc = maillog.materialize(lifecycle.with_lifecycle(ev))
+    lc = lifecycle_events(spark, base, as_of)
     dated = maillog.dated_lines(log_lines(spark, base), as_of)
     g = traffic.grand_totals(ev, dated)
     totals = [c for c, t in g.dtypes if t in ("bigint", "int")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,44 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Tables derived from input files, by (application, checkpoint folder, name,
+# parameters, input state): the written path of each.
+_DERIVED: dict[tuple, str] = {}
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_state(spark: SparkSession, path: str) -> tuple:
+    """Bytes, file count and modification time of ``path`` (file metadata only)."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], params: tuple,
+                  build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``build()`` derives from the files ``inputs``, written once per session.
+
+    An ingest product such as the parsed event table is what every report of
+    a log reads; the first job of a session writes it (``materialize``), and
+    later jobs with the same parameters read that copy for as long as the
+    input files are unchanged in size, count and modification time.  A
+    changed input, or a copy that has gone, is built again.
+    """
+    states = tuple((path, input_state(spark, path)) for path in inputs)
+    key = (spark.sparkContext.applicationId, checkpoint_dir(spark), name, params, states)
+    path = _DERIVED.get(key)
+    if path is not None:
+        p, fs = _fs(spark, path)
+        if fs.exists(p):
+            return spark.read.parquet(path)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    _DERIVED[key] = path
+    return spark.read.parquet(path)
