@@ -177,11 +177,13 @@ def expired_detail(lc: DataFrame, top: int | None = None) -> DataFrame:
     return out.limit(top) if top is not None else out
 
 
-def grand_totals(ev: DataFrame, dated: DataFrame) -> DataFrame:
+def grand_totals(ev: DataFrame, dated: DataFrame, lc: DataFrame | None = None) -> DataFrame:
     """One-row totals of the log period.
 
     ``ev`` is the event table, ``dated`` every dated line of any program (for
-    the period).  The message-level terms come from the lifecycle.
+    the period; copies of a line do not change it, so it need not be
+    de-duplicated).  The message-level terms come from the lifecycle ``lc``
+    (``with_lifecycle(ev)``, computed here when not given).
     """
     k = F.col("kind")
     a = F.col("action")
@@ -204,7 +206,7 @@ def grand_totals(ev: DataFrame, dated: DataFrame) -> DataFrame:
         _count_if(is_rejectish(k) & (a == "hold")).alias("held"),
         _count_if(is_rejectish(k) & (a == "discard")).alias("discarded"),
     )
-    lc = with_lifecycle(ev)
+    lc = with_lifecycle(ev) if lc is None else lc
     opener = k.isin("received", "sized", "sent", "expired")
     open_epochs = (
         lc.groupBy("host", "qid", "epoch")

@@ -39,7 +39,9 @@ def job_failure_codes(spark: SparkSession, base: str) -> DataFrame:
 def queue_backlog(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Hosts are those of the file listing plus every host seen in the log."""
     files = read_table(spark, base, "files")
-    log_hosts = dated_lines(read_table(spark, base, "log_lines").select("seq", "value"), as_of).select("host")
+    # Hosts are taken as a set, so copies of a line need no de-duplication.
+    lines = read_table(spark, base, "log_lines").select("seq", "value")
+    log_hosts = dated_lines(lines, as_of, dedupe=False).select("host")
     hosts = files.select("host").unionByName(log_hosts)
     return dr.queue_backlog(files, hosts)
 

@@ -44,7 +44,11 @@ def lifecycle_events(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     source = f"{base.rstrip('/')}/log_lines.parquet"
     return derived_table(
         spark, "lifecycle", [source], (str(as_of),),
-        lambda: lifecycle.with_lifecycle(events(spark, base, as_of)),
+        # The message text columns are not read downstream; leaving them out
+        # keeps them out of the shuffle on (host, qid) and the written copy.
+        lambda: lifecycle.with_lifecycle(
+            events(spark, base, as_of).drop("payload", "reason", "status_text", "giveup_stage")
+        ),
     )
 
 
@@ -63,8 +67,8 @@ def message_lifecycle(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 
 
 def grand_totals(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    dated = maillog.dated_lines(log_lines(spark, base), as_of)
-    return traffic.grand_totals(events(spark, base, as_of), dated)
+    dated = maillog.dated_lines(log_lines(spark, base), as_of, dedupe=False)
+    return traffic.grand_totals(events(spark, base, as_of), dated, lifecycle_events(spark, base, as_of))
 
 
 def traffic_per_day(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -209,8 +213,8 @@ def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: in
     """All log reports from one parse (the event table is materialized once)."""
     ev = events(spark, base, as_of)
     lc = lifecycle_events(spark, base, as_of)
-    dated = maillog.dated_lines(log_lines(spark, base), as_of)
-    g = traffic.grand_totals(ev, dated)
+    dated = maillog.dated_lines(log_lines(spark, base), as_of, dedupe=False)
+    g = traffic.grand_totals(ev, dated, lc)
     totals = [c for c, t in g.dtypes if t in ("bigint", "int")]
     counts = ["count"]
     return analytics.summary_report([
