@@ -161,37 +161,65 @@ def permission_search(store: Store, grantee: str | None = None, name_pattern: st
     ).distinct()
 
 
-def _edges(store: Store) -> DataFrame:
-    return store.folders.where(F.col("parent_id").isNotNull()).select(
-        "mailbox", F.col("parent_id").alias("_parent"), F.col("folder_id").alias("_child")
+def ancestor_chains(store: Store) -> DataFrame:
+    """(mailbox, folder_id, chain, rooted): each folder's line of ancestors.
+
+    ``chain`` is an array of ``(id, name)`` structs from the folder itself up
+    to the furthest ancestor found; ``rooted`` says the chain ends at a root
+    (a folder without parent).  A chain also ends at a parent with no folder
+    row, or where the next folder is already in it (a cycle).
+
+    Pointer doubling: each round joins every unfinished chain with the chain
+    of the folder it points at, so chains double in length and a tree of
+    depth d takes about log2(d) rounds (one join and one written table each)
+    instead of one round per level.  Every round is a hash join on
+    ``(mailbox, folder_id)``; no folder's chain is ever longer than its depth
+    plus the length of a cycle above it.
+    """
+    names = folder_names(store).groupBy("mailbox", "folder_id").agg(F.max("foldername").alias("name"))
+    f = store.folders.select("mailbox", "folder_id", "parent_id").distinct().join(
+        names, ["mailbox", "folder_id"], "left"
     )
+    top = F.col("parent_id").isNull()
+    cur = _cut(f.select(
+        "mailbox", "folder_id", F.col("parent_id").alias("up"),
+        F.array(F.struct(F.col("folder_id").alias("id"), F.col("name").alias("name"))).alias("chain"),
+        top.alias("rooted"), top.alias("done"),
+    ))
+    while not cur.where(~F.col("done")).isEmpty():
+        target = cur.select(
+            "mailbox", F.col("folder_id").alias("_at"), F.col("up").alias("_up"),
+            F.col("chain").alias("_chain"), F.col("rooted").alias("_rooted"), F.col("done").alias("_done"),
+        )
+        open_ = cur.where(~F.col("done"))
+        j = open_.join(target, (open_.mailbox == target.mailbox) & (open_.up == target._at), "left")
+        found = F.col("_at").isNotNull()
+        chain = F.when(found, F.concat(F.col("chain"), F.col("_chain"))).otherwise(F.col("chain"))
+        up = F.when(found, F.col("_up")).otherwise(F.col("up"))
+        grown = j.select(
+            open_.mailbox, "folder_id", up.alias("up"), chain.alias("chain"),
+            F.coalesce(F.col("_rooted"), F.lit(False)).alias("rooted"),
+            (~found | F.col("_done") | F.array_contains(chain.getField("id"), up)).alias("done"),
+        )
+        cur = _cut(cur.where(F.col("done")).unionByName(grown))
+    return cur.select("mailbox", "folder_id", "chain", "rooted")
 
 
 def subtrees(store: Store, roots: list[int]) -> DataFrame:
     """(mailbox, root_id, folder_id, depth) for every folder under each root.
 
-    A root that a mailbox lacks gives no rows for that mailbox.
+    A folder is under a root when the root is in its ancestor chain; the
+    depth is the root's first position in it.  A root that a mailbox lacks
+    gives no rows for that mailbox.
     """
-    edges = _edges(store)
-    seed = store.folders.where(F.col("folder_id").isin(roots)).select(
-        "mailbox", F.col("folder_id").alias("root_id"), "folder_id", F.lit(0).alias("depth")
-    )
-    frontier = _cut(seed)
-    levels = [frontier]
-    while True:
-        step = (
-            frontier.join(edges, (frontier.mailbox == edges.mailbox) & (frontier.folder_id == edges._parent))
-            .where(edges._child != frontier.root_id)
-            .select(frontier.mailbox, "root_id", F.col("_child").alias("folder_id"), (F.col("depth") + 1).alias("depth"))
-        )
-        frontier = _cut(step)
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    ids = F.col("chain").getField("id")
+    per_root = F.array(*[
+        F.struct(F.lit(r).cast("bigint").alias("root_id"), (F.array_position(ids, F.lit(r).cast("bigint")) - 1)
+                 .cast("int").alias("depth"))
+        for r in roots
+    ])
+    x = ancestor_chains(store).select("mailbox", "folder_id", F.explode(per_root).alias("x"))
+    return x.where(F.col("x.depth") >= 0).select("mailbox", "x.root_id", "folder_id", "x.depth")
 
 
 def folder_subtree(store: Store, root: int = 13) -> DataFrame:
@@ -205,36 +233,15 @@ def folder_tree_paths(store: Store) -> DataFrame:
     The root has path ''; a folder below an unnamed folder, or whose chain
     never reaches a root, has a null path.
     """
-    names = folder_names(store).groupBy("mailbox", "folder_id").agg(F.max("foldername").alias("name"))
-    edges = _edges(store).join(
-        names.select("mailbox", F.col("folder_id").alias("_child"), "name"), ["mailbox", "_child"], "left"
+    c = ancestor_chains(store)
+    # Names from the root's child down to the folder: the chain less its last
+    # element (the root), reversed.
+    below_root = F.reverse(F.slice(F.col("chain"), 1, F.size("chain") - 1)).getField("name")
+    path = F.aggregate(
+        below_root, F.lit(""),
+        lambda acc, name: F.when(acc == "", name).otherwise(F.concat(acc, F.lit("/"), name)),
     )
-    roots = store.folders.where(F.col("parent_id").isNull()).select(
-        "mailbox", "folder_id", F.lit("").alias("path"), F.col("folder_id").alias("root_id")
-    )
-    frontier = _cut(roots)
-    levels = [frontier]
-    while True:
-        step = (
-            frontier.join(edges, (frontier.mailbox == edges.mailbox) & (frontier.folder_id == edges._parent))
-            .where(edges._child != frontier.root_id)
-            .select(
-                frontier.mailbox,
-                F.col("_child").alias("folder_id"),
-                F.when(F.col("path") == "", F.col("name"))
-                .otherwise(F.concat(F.col("path"), F.lit("/"), F.col("name"))).alias("path"),
-                "root_id",
-            )
-        )
-        frontier = _cut(step)
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    reached = levels[0]
-    for lv in levels[1:]:
-        reached = reached.unionByName(lv)
-    allf = store.folders.select("mailbox", "folder_id")
-    return allf.join(reached.select("mailbox", "folder_id", "path"), ["mailbox", "folder_id"], "left")
+    return c.select("mailbox", "folder_id", F.when(F.col("rooted"), path).alias("path"))
 
 
 def folder_message_counts(store: Store) -> DataFrame:

@@ -92,3 +92,49 @@ def test_filetime_round_trip(spark):
     got = spark.range(1).select(filetime_to_timestamp(
         __import__("pyspark.sql.functions", fromlist=["lit"]).lit(timestamp_to_filetime(t))).alias("t")).collect()
     assert got[0].t == t
+
+
+def _walk_up(parents, f):
+    """Brute-force ancestor line of ``f``: itself first, ending at a root, a missing parent or a repeat."""
+    chain = [f]
+    while True:
+        up = parents.get(chain[-1], "missing")
+        if up is None:
+            return chain, True
+        if up == "missing" or up not in parents or up in chain:
+            return chain, False
+        chain.append(up)
+
+
+def test_deep_trees_with_cycles_and_missing_parents_match_brute_force(spark):
+    # Made-up folders: a 20-level chain (several doubling rounds), a folder whose
+    # parent has no row, a cycle 60 <-> 61 with a child, and an unnamed folder 7.
+    parents = {1: None, **{i: i - 1 for i in range(2, 22)}, 50: 49, 51: 50, 60: 61, 61: 60, 62: 61}
+    names = {f: f"f{f}" for f in parents if f != 7}
+    folders = spark.createDataFrame([("deep", f, p) for f, p in parents.items()],
+                                    "mailbox string, folder_id bigint, parent_id bigint")
+    fprops = spark.createDataFrame([("deep", f, NAME, n, None) for f, n in names.items()],
+                                   "mailbox string, folder_id bigint, proptag bigint, propval_str string, "
+                                   "propval_long bigint")
+    none = spark.createDataFrame([], "mailbox string, message_id bigint, parent_fid bigint, message_size bigint, "
+                                     "is_deleted int, read_state int, mid_string string")
+    mprops = spark.createDataFrame([], "mailbox string, message_id bigint, proptag bigint, propval_str string, "
+                                       "propval_long bigint")
+    s = Store.from_tables(folders, fprops, none, mprops)
+
+    roots = [5, 50, 61, 99]
+    got = {(r.root_id, r.folder_id, r.depth) for r in fo.subtrees(s, roots).collect()}
+    want = set()
+    for f in parents:
+        chain, _ = _walk_up(parents, f)
+        want |= {(r, f, chain.index(r)) for r in roots if r in chain}
+    assert got == want
+    assert (5, 21, 16) in got and (61, 62, 1) in got and (61, 60, 1) in got
+
+    paths = {r.folder_id: r.path for r in fo.folder_tree_paths(s).collect()}
+    for f in parents:
+        chain, rooted = _walk_up(parents, f)
+        below = [names.get(x) for x in reversed(chain[:-1])]
+        want_path = None if not rooted or None in below else "/".join(below)
+        assert paths[f] == want_path, f
+    assert paths[1] == "" and paths[6] == "f2/f3/f4/f5/f6" and paths[8] is None
