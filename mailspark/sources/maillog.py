@@ -268,7 +268,11 @@ def classify(ml: DataFrame) -> DataFrame:
         F.when(p.startswith("warning") | p.startswith("panic") | p.startswith("fatal"),
                match_groups(p, WARNING_RE, 2)).alias("_wn"),
         F.when(s == "postscreen", _postscreen_index(p)).alias("_psi"),
+        F.when(smtpd_family & p.startswith("client="), match_groups(p, RECEIVED_RE, 1)).alias("_rc"),
+        F.when(s.isin("qmgr", "nqmgr") & p.startswith("from=<"), match_groups(p, SIZED_RE, 2)).alias("_sz"),
     )
+    rc = F.col("_rc")
+    sz = F.col("_sz")
     ps_action, ps_ip, ps_port, ps_detail = _postscreen_fields(p, F.col("_psi"))
     delivery = dg[0].isNotNull()
     status = dg[5]
@@ -281,7 +285,7 @@ def classify(ml: DataFrame) -> DataFrame:
         .when(s == "master", F.lit("master"))
         .when(
             smtpd_family,
-            F.when(p.rlike(RECEIVED_RE) | ((s == "pickup") & p.rlike(PICKUP_RE)), F.lit("received"))
+            F.when(rc[0].isNotNull() | ((s == "pickup") & p.rlike(PICKUP_RE)), F.lit("received"))
             .when(p.rlike(SMTPD_ACTION_RE), F.lit("smtpd_action"))
             .when((s == "smtpd") & p.rlike(TLS_ERROR_RE), F.lit("tls_error"))
             .when((s == "smtpd") & p.startswith("connect from "), F.lit("connect"))
@@ -296,7 +300,7 @@ def classify(ml: DataFrame) -> DataFrame:
         )
         .when(
             s.isin("qmgr", "nqmgr"),
-            F.when(p.rlike(SIZED_RE), F.lit("sized"))
+            F.when(sz[0].isNotNull(), F.lit("sized"))
             .when(p.rlike(EXPIRED_RE), F.lit("expired"))
             .when(p == "removed", F.lit("removed")),
         )
@@ -327,7 +331,7 @@ def classify(ml: DataFrame) -> DataFrame:
     tls_msg = F.when(_nz(x(TLS_ERROR_RE, 3)).isNotNull(), F.concat(x(TLS_ERROR_RE, 1), F.lit(": "), x(TLS_ERROR_RE, 3))).otherwise(x(TLS_ERROR_RE, 1))
 
     client = (
-        F.when(kc == "received", F.when(s == "pickup", F.lit("pickup")).otherwise(x(RECEIVED_RE, 1)))
+        F.when(kc == "received", F.when(s == "pickup", F.lit("pickup")).otherwise(rc[0]))
         .when(kc == "smtpd_action", _nz(x(SMTPD_DETAIL_RE, 2)))
         .when(kc == "content_action", _nz(F.regexp_extract(p, r" from (\S+?\[[^\]]*\])(?:;|:| )", 1)))
         .when(kc == "tls_error", x(TLS_ERROR_RE, 2))
@@ -335,7 +339,7 @@ def classify(ml: DataFrame) -> DataFrame:
         .when(kc == "disconnect", F.expr("substr(payload, 17)"))
     )
     sender = (
-        F.when(kc == "sized", x(SIZED_RE, 1))
+        F.when(kc == "sized", sz[0])
         .when(kc == "expired", _nz(x(FROM_RE, 1)))
         .when(kc.isin("smtpd_action", "content_action"),
               F.when(p.rlike(ADDR_FROM_RE), x(ADDR_FROM_RE, 1)))
@@ -365,7 +369,7 @@ def classify(ml: DataFrame) -> DataFrame:
         "seq", "ts", "day", "host", "service", "pid", "qid", "kind", "payload",
         client.alias("client"),
         sender.alias("sender"),
-        F.when(kc == "sized", x(SIZED_RE, 2).cast("bigint")).alias("size"),
+        F.when(kc == "sized", sz[1].cast("bigint")).alias("size"),
         recipient.alias("recipient"),
         F.when(is_del, _nz(dg[1])).alias("orig_to"),
         F.when(is_del, relay_raw).when(kc == "smtp_exception", smtp_dest).alias("relay"),
