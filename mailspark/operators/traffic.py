@@ -117,16 +117,43 @@ def sender_domain_summary(lc: DataFrame, top: int | None = None) -> DataFrame:
     return out.limit(top) if top is not None else out
 
 
+def global_rank(d: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """``d`` plus ``name``: the 1-based position of each row in ``order``.
+
+    ``order`` must be a total order (end it with a unique key).  No task holds
+    all rows: a range repartition gives each partition a consecutive stretch
+    of the order, rows are numbered inside their partition, and each
+    partition is offset by the row counts of the partitions before it (a
+    table of one row per partition).
+    """
+    parts = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = d.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    local = r.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per partition.
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop("_part", "_local", "_off")
+
+
 def _ranked(per_key: DataFrame, key: str, top: int | None) -> DataFrame:
-    """Rank keys by count and by bytes; ties by host sort key, then key."""
+    """Rank keys by count and by bytes; ties by host sort key, then key.
+
+    With ``top`` only the first ``top`` rows of each ranking reach one task;
+    without it every key is ranked by ``global_rank``.
+    """
     parts = []
     for by, col in (("count", "n"), ("bytes", "b")):
         d = per_key.select(F.lit(by).alias("by"), F.col(key), F.col(col).alias("value"),
                            host_sort_key(F.col(key)).alias("_sk"))
-        d = d.orderBy(F.desc("value"), F.asc("_sk"), F.asc(key))
-        if top is not None:
-            d = d.limit(top)
-        parts.append(d)
+        order = [F.desc("value"), F.asc("_sk"), F.asc(key)]
+        if top is None:
+            parts.append(global_rank(d, order).select("by", "rank", key, "value"))
+            continue
+        parts.append(d.orderBy(*order).limit(top))
+    if top is None:
+        return parts[0].unionByName(parts[1])
     both = parts[0].unionByName(parts[1])
     # At most 2 * top rows reach this window when top is set.
     w = Window.partitionBy("by").orderBy(F.desc("value"), F.asc("_sk"), F.asc(key))
