@@ -88,16 +88,29 @@ def resolve_host(col: Column | str, fqdn: bool = False) -> Column:
         .otherwise(F.coalesce(l_ip, F.lit("unknown")))
     )
     ip = F.regexp_replace(F.when(ip == "", F.lit("unknown")).otherwise(ip), r"^\[|\]$", "")
-    use_ip = (name == "unknown") | name.rlike(r"\.(in-addr|ip6)\.arpa$")
-    named = name if fqdn else fold_domain(name)
+
+    def pick(n: Column) -> Column:
+        use_ip = (n == "unknown") | n.rlike(r"\.(in-addr|ip6)\.arpa$")
+        return F.when(use_ip, ip).otherwise(n if fqdn else fold_domain(n))
+
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c.rlike(r"^none(?::\d+)?$"), F.lit("none"))
-        .when(use_ip, ip)
-        .otherwise(named)
+        .otherwise(_once(name, pick))
     )
 
 
+def _once(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once per row.
+
+    ``fn`` may refer to its argument many times (``fold_domain`` does); the
+    optimizer does not share an expression across CASE branches, so a regex
+    behind ``value`` would otherwise run once per reference.  Binding it as
+    the element of a one-element array makes every reference a variable.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
 def _ipv6_key(v: Column) -> Column:
     """Eight zero-padded groups of an IPv6 address, '::' expanded."""
     s = F.lower(F.trim(v))
