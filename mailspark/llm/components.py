@@ -23,6 +23,13 @@ def _star(edges: DataFrame, small: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR (up > 0 AND down > 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b) but the roots: the smallest node that it reaches.
 
@@ -30,11 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
     Each round is written to the shared checkpoint folder; the number of rounds
     grows with the logarithm of the longest chain.
     """
-    state = None
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    while True:
-        edges = materialize(_star(_star(edges, small=False), small=True), "stars")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+    pair = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = materialize(pair.where("a <> b").distinct(), "links")
+    while not _settled(edges):
+        edges = materialize(_star(materialize(_star(edges, small=False), "stars"), small=True), "stars")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

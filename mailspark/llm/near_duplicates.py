@@ -24,8 +24,8 @@ from mailspark.llm.components import components
 from mailspark.llm.flat import mix, of_texts
 from mailspark.session import materialize
 
-# At a similarity of 0.8, 24 bands of 4 values miss a pair once in 300,000.
-BANDS, ROWS = 24, 4
+# At a similarity of 0.8, 36 bands of 6 values miss a pair twice in 100,000.
+BANDS, ROWS = 36, 6
 _FACTORS = mix(np.arange(1000, 1000 + BANDS * ROWS // 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -83,27 +83,30 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) over all links between members (bucket, id, weight) of a bucket.
 
-    Round n takes up to 2^n further centres of each bucket and compares them with all
-    members that are not connected to them yet. A centre leaves its bucket, since
-    every link that it has there is known; a bucket ends when one component is left.
+    The first round compares one centre of each bucket with all members, later rounds up
+    to 8, 64, ... further ones with those that are not connected to them yet and whose set
+    is not too small or large to share 80%. A centre leaves its bucket, since every link that
+    it has there is known; a bucket ends when one component is left.
     """
     spark = members.sparkSession
-    roots = spark.createDataFrame([], "node long, root long")
+    roots = spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
     salts = 1
     while True:
-        placed = members.join(roots, members["id"] == roots["node"], "left").select("bucket", "id", "weight", F.coalesce("root", "id").alias("root"))
+        placed = members.join(roots, members["id"] == roots["node"], "left")
+        placed = placed.select("bucket", "id", "size", "weight", F.coalesce("root", "id").alias("root"))
         spread = placed.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("bucket")
         live = materialize(placed.join(spread, "bucket").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts))), "members")
         if live.isEmpty():
             return roots
-        best = live.groupBy("bucket", "salt").agg(F.max(F.struct("weight", "id", "root")).alias("c"))
-        centres = materialize(best.select("bucket", F.col("c.id").alias("centre"), F.col("c.root").alias("centre_root")), "centres")
-        met = live.join(centres, "bucket").where("root <> centre_root")
-        pairs = met.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+        best = live.groupBy("bucket", "salt").agg(F.max(F.struct("weight", "id", "root", "size")).alias("c"))
+        centres = best.select("bucket", F.col("c.id").alias("centre"), F.col("c.root").alias("centre_root"), F.col("c.size").alias("centre_size"))
+        centres = materialize(centres, "centres")
+        met = (live["bucket"] == centres["bucket"]) & F.expr("root <> centre_root AND 100 * least(size, centre_size) >= 80 * greatest(size, centre_size)")
+        pairs = live.join(centres, met).select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
         links = _links(pairs, sets).union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = components(links)
-        members = live.join(centres, (live["bucket"] == centres["bucket"]) & (live["id"] == centres["centre"]), "left_anti").select("bucket", "id", "weight")
-        salts *= 2
+        members = live.join(centres, (live["bucket"] == centres["bucket"]) & (live["id"] == centres["centre"]), "left_anti").select("bucket", "id", "size", "weight")
+        salts *= 8
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -122,14 +125,14 @@ def group(docs: DataFrame) -> DataFrame:
     copies = full.select("doc_id", *key).join(first, key).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     # One row for each distinct set, under its smallest id.
     alone = full.join(first, [*(full[k] == first[k] for k in key), full["doc_id"] == first["first"]], "left_semi")
-    banded = alone.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")).distinct()
+    banded = alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = materialize(banded.join(shared, "bucket"), "buckets")
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"))
     wanted = texts.join(weights.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     found = wanted.mapInArrow(_full_sets, "doc_id long, shingles array<long>")
     sets = materialize(found.dropDuplicates(["doc_id"]), "shingles")
-    near = _connect(materialize(met.join(weights, "id").select("bucket", "id", "weight"), "members"), sets)
+    near = _connect(materialize(met.join(weights, "id").select("bucket", "id", "size", "weight"), "members"), sets)
     roots = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")).union(copies))
     return rows.join(roots, rows["doc_id"] == roots["node"], "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
