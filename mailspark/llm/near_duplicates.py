@@ -26,6 +26,14 @@ from mailspark.session import materialize
 
 # At a similarity of 0.8, 36 bands of 6 values miss a pair twice in 100,000.
 BANDS, ROWS = 36, 6
+# One bit of each signature value. Sets that share 80% agree on nine tenths of these bits;
+# with fewer than LEAST_BITS, six standard deviations off, a pair is not compared further.
+SAMPLED = [f"sampled_{i}" for i in range(4)]
+# Each shingle flips one of these bits. Where two sets' bits differ, so do the sets, and sets
+# that share 80% differ in a ninth of their summed sizes at most. This filter loses nothing.
+FLIPPED = [f"flipped_{i}" for i in range(8)]
+SKETCH = SAMPLED + FLIPPED
+LEAST_BITS = int(0.9 * BANDS * ROWS - 6 * (0.09 * BANDS * ROWS) ** 0.5)
 _FACTORS = mix(np.arange(1000, 1000 + BANDS * ROWS // 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -40,13 +48,14 @@ def _sets(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
 
 
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, two checksums of the set, and the key of each band."""
-    names = ["doc_id", "n_shingles", "sum_a", "sum_b", "bands"]
+    """Set size, two checksums of the set, the bit sketches, and the key of each band."""
+    names = ["doc_id", "n_shingles", "sum_a", "sum_b", *SKETCH, "bands"]
     for batch in batches:
         for lo, hi, sets in _sets(batch.column(1)):
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             sums, keys = np.zeros((2, hi - lo), np.uint64), np.zeros((hi - lo, BANDS), np.uint64)
+            sketch = np.zeros((hi - lo, 8 * len(SKETCH)), np.uint8)
             if len(full):
                 flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
                 sums[0, full], sums[1, full] = np.add.reduceat(flat, starts), np.add.reduceat(mix(flat), starts)
@@ -59,8 +68,14 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for part in values.reshape(BANDS, ROWS, -1).transpose(1, 0, 2):
                     band = mix(band ^ part)
                 keys[full] = band.T
+                bits = np.packbits((values.reshape(BANDS * ROWS, -1) >> np.uint64(9) & np.uint64(1)).astype(bool), axis=0)
+                sketch[full, : len(bits)] = bits.T
+                wide = 64 * len(FLIPPED)
+                place = np.repeat(np.arange(hi - lo), sizes) * wide + (flat % np.uint64(wide)).astype(np.int64)
+                odd = np.bincount(place, minlength=(hi - lo) * wide) % 2 == 1
+                sketch[:, 8 * len(SAMPLED) :] = np.packbits(odd.reshape(-1, wide), axis=1)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))
-            columns = [batch.column(0).slice(lo, hi - lo), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), lists]
+            columns = [batch.column(0).slice(lo, hi - lo), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), *map(pa.array, sketch.view(np.int64).T), lists]
             yield pa.record_batch(columns, names)
 
 
@@ -84,8 +99,8 @@ def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) over all links between members (bucket, id, weight) of a bucket.
 
     The first round compares one centre of each bucket with all members, later rounds up
-    to 8, 64, ... further ones with those that are not connected to them yet and whose set
-    is not too small or large to share 80%. A centre leaves its bucket, since every link that
+    to 8, 64, ... further ones with those that are not connected to them yet and whose size
+    and sketches do not rule out that they share 80%. A centre leaves its bucket, since every link that
     it has there is known; a bucket ends when one component is left.
     """
     spark = members.sparkSession
@@ -93,19 +108,21 @@ def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     salts = 1
     while True:
         placed = members.join(roots, members["id"] == roots["node"], "left")
-        placed = placed.select("bucket", "id", "size", "weight", F.coalesce("root", "id").alias("root"))
+        placed = placed.select("bucket", "id", "size", *SKETCH, "weight", F.coalesce("root", "id").alias("root"))
         spread = placed.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("bucket")
         live = materialize(placed.join(spread, "bucket").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts))), "members")
         if live.isEmpty():
             return roots
-        best = live.groupBy("bucket", "salt").agg(F.max(F.struct("weight", "id", "root", "size")).alias("c"))
-        centres = best.select("bucket", F.col("c.id").alias("centre"), F.col("c.root").alias("centre_root"), F.col("c.size").alias("centre_size"))
+        best = live.groupBy("bucket", "salt").agg(F.max(F.struct("weight", "id", "root", "size", *SKETCH)).alias("c"))
+        centres = best.select("bucket", F.col("c.id").alias("centre"), *[F.col(f"c.{c}").alias(f"centre_{c}") for c in ["root", "size", *SKETCH]])
         centres = materialize(centres, "centres")
-        met = (live["bucket"] == centres["bucket"]) & F.expr("root <> centre_root AND 100 * least(size, centre_size) >= 80 * greatest(size, centre_size)")
+        sampled, flipped = (" + ".join(f"bit_count({c} ^ centre_{c})" for c in names) for names in (SAMPLED, FLIPPED))
+        near = f"100 * least(size, centre_size) >= 80 * greatest(size, centre_size) AND {sampled} <= {BANDS * ROWS - LEAST_BITS}"
+        met = (live["bucket"] == centres["bucket"]) & F.expr(f"root <> centre_root AND {near} AND 9 * ({flipped}) <= size + centre_size")
         pairs = live.join(centres, met).select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
         links = _links(pairs, sets).union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = components(links)
-        members = live.join(centres, (live["bucket"] == centres["bucket"]) & (live["id"] == centres["centre"]), "left_anti").select("bucket", "id", "size", "weight")
+        members = live.join(centres, (live["bucket"] == centres["bucket"]) & (live["id"] == centres["centre"]), "left_anti").select("bucket", "id", "size", *SKETCH, "weight")
         salts *= 8
 
 
@@ -118,21 +135,21 @@ def group(docs: DataFrame) -> DataFrame:
     are not read. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    rows = materialize(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>"), "signatures")
+    rows = materialize(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, sum_a long, sum_b long, " + " long, ".join(SKETCH) + " long, bands array<long>"), "signatures")
     full = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     key = ["n_shingles", "sum_a", "sum_b"]
     first = materialize(full.groupBy(*key).agg(F.min("doc_id").alias("first")), "first_copies")
     copies = full.select("doc_id", *key).join(first, key).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     # One row for each distinct set, under its smallest id.
     alone = full.join(first, [*(full[k] == first[k] for k in key), full["doc_id"] == first["first"]], "left_semi")
-    banded = alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
+    banded = alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *SKETCH, F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = materialize(banded.join(shared, "bucket"), "buckets")
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"))
     wanted = texts.join(weights.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     found = wanted.mapInArrow(_full_sets, "doc_id long, shingles array<long>")
     sets = materialize(found.dropDuplicates(["doc_id"]), "shingles")
-    near = _connect(materialize(met.join(weights, "id").select("bucket", "id", "size", "weight"), "members"), sets)
+    near = _connect(materialize(met.join(weights, "id").select("bucket", "id", "size", *SKETCH, "weight"), "members"), sets)
     roots = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")).union(copies))
     return rows.join(roots, rows["doc_id"] == roots["node"], "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
