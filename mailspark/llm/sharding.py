@@ -84,7 +84,7 @@ def communication(counts: DataFrame, shards: int, seed: int) -> DataFrame:
     nodes = nodes.select("parts", F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), quota).alias("quotas"))
     for _ in range(math.ceil(math.log2(max(counts.count(), 1)))):
         nodes = _halves(nodes, seed)
-    return nodes.select(F.col("parts")[0]["part"].alias("part"), "quotas")
+    return nodes.where(F.size("parts") > 0).select(F.get("parts", F.lit(0))["part"].alias("part"), "quotas")
 
 
 def shuffle(docs: DataFrame, shards: int, seed: int = 0, bin_rows: int = 2_000) -> DataFrame:
