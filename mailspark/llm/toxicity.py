@@ -86,7 +86,7 @@ def fit(words: list[np.ndarray], toxic: np.ndarray, prior: float, surprise: floa
     return Model(known[used], values[:-1], float(values[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 5_000, plain_rows: int = 20_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2_000, plain_rows: int = 6_000) -> Model:
     """Fit on a bounded sample: at most ``toxic_rows`` confirmed texts and ``plain_rows`` unlabelled ones.
 
     The prior is the toxic share of all labelled rows. The samples are the
