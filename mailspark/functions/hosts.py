@@ -16,30 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Host-name-ish characters may not precede a match (start at a word boundary).
-_HBOUND = r"(?<![A-Za-z0-9._-])"
-_HOST = r"(?:unknown|localhost|(?:[a-z0-9-]+\.)+[a-z0-9-]+)"
-_IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
-_IPV6 = r"(?=[^\]]*:)[\da-f:]+(?:::(?:[\da-f:]+)?)?"
-_ANYIP = f"{_IPV4}|{_IPV6}:{_IPV4}|{_IPV6}"
-
-BRACKET_RE = rf"(?i){_HBOUND}({_HOST})\.?\[({_ANYIP})\]"
-SLASH_RE = rf"(?i){_HBOUND}({_HOST})\.?/({_IPV4}|\[?{_IPV6}:{_IPV4}\]?|\[?{_IPV6}\]?)"
-ADDR_ONLY_RE = rf"(?i)^\[({_ANYIP})\]"
-# Last resort: a bracketed address, or one after a slash followed by an end mark.
-LAST_DITCH_RE = rf"\[({_IPV4}|{_IPV6}:{_IPV4}|(?i:{_IPV6}))\]|/({_IPV4}|{_IPV6}:{_IPV4}|(?i:{_IPV6}))(?=$|\s|[\]\),;:])"
-
 # Top-level domains under which only two labels are kept.
 ORIGINAL_TLDS = ["com", "net", "org", "gov", "mil", "edu"]
 
-_FOLD_RE = r"^\s*<?(?:[^@]+@)?([^\s>]+)>?\s*$"
-
-
-def _nz(c: Column) -> Column:
-    """'' (an unmatched regexp group) becomes null."""
-    return F.when(c != "", c)
-
-
 def fold_domain(col: Column | str) -> Column:
     """Fold an address or host name down to its owning domain.
 
@@ -48,8 +27,7 @@ def fold_domain(col: Column | str) -> Column:
     drops the first label once when there are more than three.
     """
     c = F.col(col) if isinstance(col, str) else col
-    d0 = F.when(c.rlike(_FOLD_RE), F.lower(F.regexp_extract(c, _FOLD_RE, 1))).otherwise(c)
-    d = F.regexp_replace(d0, r"\.$", "")
+    d = F.rtrim(F.lower(F.trim(F.substring_index(F.trim(c, F.lit(" <>")), "@", -1))), F.lit("."))
     parts = F.split(d, r"\.")
     n = F.size(parts)
     tld = F.element_at(parts, -1)
@@ -70,34 +48,16 @@ def resolve_host(col: Column | str, fqdn: bool = False) -> Column:
     or reverse-DNS name gives the address; with neither, ``unknown``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    b_host = F.regexp_extract(c, BRACKET_RE, 1)
-    b_ip = F.regexp_extract(c, BRACKET_RE, 2)
-    s_host = F.regexp_extract(c, SLASH_RE, 1)
-    s_ip = F.regexp_extract(c, SLASH_RE, 2)
-    a_ip = F.regexp_extract(c, ADDR_ONLY_RE, 1)
-    l_ip = F.coalesce(_nz(F.regexp_extract(c, LAST_DITCH_RE, 1)), _nz(F.regexp_extract(c, LAST_DITCH_RE, 2)))
-    has_b = c.rlike(BRACKET_RE)
-    has_s = c.rlike(SLASH_RE)
-    has_a = c.rlike(ADDR_ONLY_RE)
-    name = F.when(has_b, b_host).when(has_s, s_host).otherwise(F.lit("unknown"))
-    name = F.when(name == "", F.lit("unknown")).otherwise(name)
-    ip = (
-        F.when(has_b, b_ip)
-        .when(has_s, s_ip)
-        .when(has_a, a_ip)
-        .otherwise(F.coalesce(l_ip, F.lit("unknown")))
-    )
-    ip = F.regexp_replace(F.when(ip == "", F.lit("unknown")).otherwise(ip), r"^\[|\]$", "")
+    # The name stands before the first bracket or slash, the address behind it.
+    parts = F.split(c, r"[\[\]/]+")
+    name, address = F.rtrim(F.get(parts, F.lit(0)), F.lit(".")), F.get(parts, F.lit(1))
 
     def pick(n: Column) -> Column:
-        use_ip = (n == "unknown") | n.rlike(r"\.(in-addr|ip6)\.arpa$")
-        return F.when(use_ip, ip).otherwise(n if fqdn else fold_domain(n))
+        named = (n.contains(".") | (n == "localhost")) & ~n.endswith(".arpa") & address.isNotNull()
+        is_address = address.rlike(r"^[0-9a-fA-F]*[.:][0-9a-fA-F.:]*$")
+        return F.when(named, n if fqdn else fold_domain(n)).when(is_address, address).otherwise("unknown")
 
-    return (
-        F.when(c.isNull(), F.lit(None))
-        .when(c.rlike(r"^none(?::\d+)?$"), F.lit("none"))
-        .otherwise(_once(name, pick))
-    )
+    return F.when(c.isNull(), None).when(F.substring_index(c, ":", 1) == "none", "none").otherwise(_once(name, pick))
 
 
 def _once(value: Column, fn) -> Column:
@@ -111,46 +71,18 @@ def _once(value: Column, fn) -> Column:
     return F.transform(F.array(value), fn)[0]
 
 
-def _ipv6_key(v: Column) -> Column:
-    """Eight zero-padded groups of an IPv6 address, '::' expanded."""
-    s = F.lower(F.trim(v))
-    blocks = F.split(s, ":")
-    nb = F.size(blocks)
-    first_empty = F.array_position(blocks, "")
-    missing = F.greatest(F.lit(1), F.lit(9) - nb)
-    expanded = F.when(
-        first_empty > 0,
-        F.concat(
-            F.slice(blocks, 1, first_empty - 1),
-            F.array_repeat(F.lit("0000"), missing),
-            F.slice(blocks, first_empty + 1, F.greatest(F.lit(0), nb - first_empty)),
-        ),
-    ).otherwise(blocks)
-    padded = F.transform(expanded, lambda b: F.lpad(b, 4, "0"))
-    n = F.size(padded)
-    full = F.when(n < 8, F.concat(padded, F.array_repeat(F.lit("0000"), F.lit(8) - n))).otherwise(padded)
-    return F.when(F.size(full) == 8, F.array_join(full, ""))
-
-
 def host_sort_key(col: Column | str) -> Column:
-    """Order key for hosts and addresses: names, then IPv4, then IPv6.
-
-    Uses the first word.  A name sorts by its lower-cased labels reversed
-    (split on '.' and '@') and concatenated; IPv4 by value (hex octets);
-    IPv6 by its expanded form.  An over-long IPv6 text sorts as a name.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    w = F.split(c, r"\s", 2).getItem(0)
-    name_key = F.concat(F.lit("0_"), F.array_join(F.reverse(F.split(F.lower(w), r"[.@]")), ""))
-    octs = F.split(w, r"\.")
-    o = [F.element_at(octs, i + 1).cast("int") for i in range(4)]
-    is_v4 = w.rlike(r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$")
-    v4_ok = is_v4 & (o[0] <= 255) & (o[1] <= 255) & (o[2] <= 255) & (o[3] <= 255)
-    v4_key = F.concat(F.lit("2_"), *[F.lpad(F.lower(F.hex(x)), 2, "0") for x in o])
-    v6 = _ipv6_key(w)
+    """Order key for hosts and addresses: names by their labels from the last to the first, then IPv4, then IPv6."""
+    c = F.substring_index(F.lower(F.col(col) if isinstance(col, str) else col), " ", 1)
+    labels = F.split(c, "[.@]")
+    octets = F.array_join(F.transform(labels, lambda x: F.lpad(x, 3, "0")), ".")
+    # "::" stands for as many zero groups as make eight.
+    sides = F.transform(F.split(c, "::", 2), lambda x: F.filter(F.split(x, ":"), lambda g: g != ""))
+    head, tail = F.get(sides, F.lit(0)), F.coalesce(F.get(sides, F.lit(1)), F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), F.greatest(8 - F.size(head) - F.size(tail), F.lit(0)))
+    groups = F.array_join(F.transform(F.concat(head, zeros, tail), lambda x: F.lpad(x, 4, "0")), ":")
     return (
-        F.when(v4_ok, v4_key)
-        .when(is_v4, F.concat(F.lit("0_"), w))
-        .when(w.rlike(r"^[\dA-Fa-f]+:") & v6.isNotNull(), F.concat(F.lit("3_"), v6))
-        .otherwise(name_key)
+        F.when(c.rlike(r"^\d+(\.\d+){3}$"), F.concat(F.lit("2 "), octets))
+        .when(c.rlike("^[0-9a-f]*:[0-9a-f:.]*$"), F.concat(F.lit("3 "), groups))
+        .otherwise(F.concat(F.lit("1 "), F.array_join(F.reverse(labels), "")))
     )

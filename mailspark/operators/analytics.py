@@ -30,7 +30,6 @@ def approx_distinct_parties_per_day(ev: DataFrame, rsd: float = DISTINCT_RSD) ->
     sender = F.when(k == "sized", normalize_address(F.col("sender")))
     recipient = F.when(k == "sent", normalize_address(F.col("recipient")))
     client = F.when((k == "received") & (F.col("service") != "pickup"), resolve_host(F.col("client")))
-    client = F.when((k == "received") & (F.col("service") == "pickup"), F.lit("pickup")).otherwise(client)
     rows = ev.select("day", sender.alias("s"), recipient.alias("r"), client.alias("c"))
     return rows.groupBy("day").agg(
         F.approx_count_distinct("s", rsd).cast("bigint").alias("senders"),
@@ -117,9 +116,12 @@ def summary_report(sections: list[tuple[str, DataFrame, list[str], list[str]]])
             else:
                 txt = c.cast("string")
             cells.append(F.struct(F.lit(v).alias("measure"), txt.alias("value")))
+        # Numbers in a key, such as ranks, sort by value.
+        numbers = [c for c in keys if dict(df.dtypes)[c] in ("bigint", "int")]
+        place = F.concat_ws(" ", *[F.lpad(F.col(c).cast("string"), 20, "0") if c in numbers else F.col(c).cast("string") for c in keys])
         part = df.select(
             F.lit(i + 1).alias("section_no"), F.lit(title).alias("section"),
-            key.alias("key"), F.explode(F.array(*cells)).alias("_c"),
-        ).select("section_no", "section", "key", "_c.measure", "_c.value")
+            key.alias("key"), place.alias("place"), F.explode(F.array(*cells)).alias("_c"),
+        ).select("section_no", "section", "key", "place", "_c.measure", "_c.value")
         out = part if out is None else out.unionByName(part)
-    return out.orderBy("section_no", "key", "measure")
+    return out.orderBy("section_no", "place", "measure").drop("place")

@@ -81,9 +81,9 @@ def mailstore_landing(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def land_store(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
-    """Write kept tables (bucketed by mailbox) and quarantined rows with their table name."""
+    """Write kept tables (in ranges of mailboxes; a large one spans several files) and quarantined rows with their table name."""
     for name, (kept, bad) in split_landing(tables).items():
-        kept.repartition("mailbox").sortWithinPartitions("mailbox").write.mode(mode).parquet(f"{out_dir}/{name}")
+        kept.repartitionByRange("mailbox", F.xxhash64("*")).sortWithinPartitions("mailbox").write.mode(mode).parquet(f"{out_dir}/{name}")
         bad.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row")).write.mode(
             "append" if mode == "append" else mode
         ).parquet(f"{out_dir}/_quarantine/{name}")

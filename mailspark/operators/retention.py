@@ -62,15 +62,14 @@ def retention_candidates_multi(store: Store, policies: list[tuple[int, int]], as
     notes = folder_class(store).where(F.col("folder_class") == "IPF.Note").select("mailbox", "folder_id")
     folders = sub.join(notes, ["mailbox", "folder_id"], "left_semi")
     folders = folders.where((F.col("folder_id") != FOLDER_DRAFTS) | (F.col("root_id") == FOLDER_DRAFTS))
-    cut = F.create_map(*[x for f, d in policies for x in (F.lit(f), _ts_lit(t0 - _dt.timedelta(days=d)))])
-    days = F.create_map(*[x for f, d in policies for x in (F.lit(f), F.lit(d))])
+    # Several policies may name one folder: each gives its own rows.
+    rules = [F.struct(F.lit(f).alias("folder"), _ts_lit(t0 - _dt.timedelta(days=d)).alias("cut"), F.lit(d).alias("days")) for f, d in dict.fromkeys(policies)]
     msgs = store.messages.select("mailbox", "message_id", F.col("parent_fid"))
     j = msgs.join(
         folders.select("mailbox", F.col("folder_id").alias("parent_fid"), "root_id"), ["mailbox", "parent_fid"]
     ).join(message_modified(store), ["mailbox", "message_id"])
-    return j.where(F.col("modified") < cut[F.col("root_id")]).select(
-        "mailbox", "message_id", "parent_fid", "modified", "root_id", days[F.col("root_id")].alias("days")
-    )
+    due = F.filter(F.array(*rules), lambda r: (r["folder"] == F.col("root_id")) & (F.col("modified") < r["cut"]))
+    return j.select("mailbox", "message_id", "parent_fid", "modified", "root_id", F.explode(F.transform(due, lambda r: r["days"])).alias("days"))
 
 
 def retention_candidates(store: Store, folder: int = FOLDER_DELETED, days: int = 30, as_of="2024-01-31") -> DataFrame:
@@ -272,20 +271,20 @@ def backup_manifest(store: Store) -> DataFrame:
     return out.join(per, "mailbox")
 
 
-def stale_flagged_messages(store: Store, years: int = 1, flagged: bool = True, limit: int | None = 50,
+def stale_flagged_messages(store: Store, years: int = 1, flagged: bool = True, limit: int | None = None,
                            as_of="2024-01-31", flag_tag: int | None = None) -> DataFrame:
     """Per folder, messages with (or without) the follow-up flag dated before the cutoff.
 
     Columns: mailbox, folder_id, message_id, date (delivery time), subject
-    cut to 30 characters and length (message size).  ``limit`` caps the
-    listing per folder, as a preview; ``unflag_messages`` acts on all.
+    and message_size.  With ``limit`` each folder lists its first messages only.
     """
     from mailspark.operators.folders import message_tag as _tag
     from mailspark.sources.mailstore import TAG_FLAG_STATUS, TAG_SUBJECT
     from pyspark.sql import Window
 
     t0 = as_of_ts(as_of)
-    cut = _ts_lit(t0.replace(year=t0.year - years))
+    leap = (t0.month, t0.day) == (2, 29)
+    cut = _ts_lit(t0.replace(year=t0.year - years, day=28 if leap else t0.day))
     tag = TAG_FLAG_STATUS if flag_tag is None else flag_tag
     flag = _tag(store, tag, "propval_long", "_flag")
     subj = _tag(store, TAG_SUBJECT, "propval_str", "subject")
@@ -301,8 +300,8 @@ def stale_flagged_messages(store: Store, years: int = 1, flagged: bool = True, l
     m = m.where((is_flagged if flagged else ~is_flagged) & (F.col("delivered") < cut))
     out = m.select(
         "mailbox", F.col("parent_fid").alias("folder_id"), "message_id", F.col("delivered").alias("date"),
-        F.substring(F.coalesce(F.col("subject"), F.lit("")), 1, 30).alias("subject"),
-        F.col("message_size").alias("length"),
+        F.coalesce(F.col("subject"), F.lit("")).alias("subject"),
+        "message_size",
     )
     if limit is not None:
         w = Window.partitionBy("mailbox", "folder_id").orderBy("message_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mailspark.functions.addresses import normalize_address
 from mailspark.functions.hosts import fold_domain, host_sort_key
 from mailspark.operators.lifecycle import with_lifecycle
+from mailspark.session import materialize
 
 
 def _count_if(cond: Column) -> Column:
@@ -127,7 +128,8 @@ def global_rank(d: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     table of one row per partition).
     """
     parts = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = d.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    # Written once: a range partitioning computed twice could draw other bounds.
+    r = materialize(d.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()), "ranked")
     local = r.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

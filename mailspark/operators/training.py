@@ -52,12 +52,13 @@ def split(frame: DataFrame, test_percent: int = 20) -> tuple[DataFrame, DataFram
 
 
 def spam_pipeline() -> Pipeline:
+    # The weights make both classes count alike, however rare one is.
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=2),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASHED_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=1),
         VectorAssembler(inputCols=["tfidf", "header_yes", "log_size"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01),
     ])
 
 
@@ -66,7 +67,9 @@ def train_spam_model(frame: DataFrame, test_percent: int = 20) -> tuple[Pipeline
     # The optimizer iterates over the training rows many times: compute them once.
     frame = materialize(frame, "spam-training")
     train, test = split(frame, test_percent)
-    model = spam_pipeline().fit(train)
+    spam = train.agg(F.avg("label")).first()[0] or 0.5
+    weight = F.when(F.col("label") == 1, 0.5 / max(spam, 1e-9)).otherwise(0.5 / max(1 - spam, 1e-9))
+    model = spam_pipeline().fit(train.withColumn("weight", weight))
     pred = model.transform(test).select(
         "mailbox", "message_id", "label", "prediction",
         vector_to_array("probability")[1].alias("spam_probability"),

@@ -209,7 +209,7 @@ def hot_domain_daily_traffic(spark: SparkSession, base: str, as_of=AS_OF) -> Dat
     return analytics.hot_domain_daily_traffic(lifecycle_events(spark, base, as_of))
 
 
-def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: int = 10) -> DataFrame:
+def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: int | None = None) -> DataFrame:
     """All log reports from one parse (the event table is materialized once)."""
     ev = events(spark, base, as_of)
     lc = lifecycle_events(spark, base, as_of)
@@ -244,6 +244,10 @@ def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: in
          ["connections", "total_seconds", "avg_seconds", "max_seconds"]),
         ("postscreen sessions", sessions.postscreen_stats(ev), ["level", "group"],
          ["connections", "total_seconds", "avg_seconds", "max_seconds"]),
+        ("TLS levels of deliveries", problems.tls_levels(ev), ["level", "relay"], counts),
+        ("Inbound TLS errors", problems.inbound_tls_errors(ev), ["message", "client"], counts),
+        ("postscreen actions", sessions.postscreen_actions(ev), ["action", "ip"], counts),
+        ("Message detail", search.message_detail(ev), ["sender", "host", "qid", "epoch"], ["recipients"]),
         ("Messages with no size data", traffic.messages_without_size(lc), ["host", "qid", "epoch"], ["recipient"]),
     ])
 

@@ -7,12 +7,15 @@ to the everyday settings (Inbox for subtrees, 30-day trash retention, a
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailspark.operators import folders as fo
 from mailspark.operators import landing as ld
 from mailspark.operators import retention as rt
+from mailspark.session import input_state
 from mailspark.sources.mailstore import FOLDER_DELETED, FOLDER_JUNK, FOLDER_TOP, load_store
 from mailspark.sources.tables import read_table
 
@@ -165,11 +168,12 @@ def spam_model_training(spark, base, days=7, as_of=AS_OF):
 def rewrite_snapshot(spark, base, out_dir: str, folder=FOLDER_DELETED, days=30, as_of=AS_OF) -> str:
     """Write a new store snapshot without the retention candidates; rerunning is a no-op.
 
-    The snapshot id names the parameters, so the same request always lands
-    in the same folder and an existing snapshot is kept as it is.
+    The snapshot id names the parameters and the state of the input files, so the
+    same request on the same store lands in the same folder, and a changed store in a new one.
     """
     msgs, props = rt.purge_messages(_store(spark, base), folder, days, as_of)
-    snapshot_id = f"purge-folder{folder}-days{days}-asof{str(as_of)[:10]}"
+    state = [input_state(spark, f"{base}/{t}.parquet") for t in ("messages", "message_properties", "folders", "folder_properties")]
+    snapshot_id = f"purge-folder{folder}-days{days}-asof{str(as_of)[:10]}-{crc32(repr(state).encode()):08x}"
     return ld.write_snapshot({"messages": msgs, "message_properties": props}, out_dir, snapshot_id)
 
 

@@ -28,12 +28,14 @@ def local_session(app: str = "mailspark", cores: int = 8, partitions: int = 8) -
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when nothing is configured (a local run) is a private folder made
-    and registered with the Spark context.
+    A local run without that setting gets a private folder; a cluster needs the
+    setting, since its executors cannot share a folder of the driver's machine.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         d = tempfile.mkdtemp(prefix="mailspark-ckpt-")
         sc.setCheckpointDir(d)
     elif sc.getCheckpointDir() is None:
