@@ -37,7 +37,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ids and the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode_and_decode(docs, vocabulary)
 
 
 STAGES = [

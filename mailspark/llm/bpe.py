@@ -12,6 +12,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import normalize
 
 import numpy as np
@@ -177,9 +178,26 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, so that a task needs one Python worker for both."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(vocabulary)
+        for batch in batches:
+            texts = batch.column(1).fill_null("")
+            for lo, hi in ranges(utf8(texts)[1]):
+                ids, sizes = bpe.encode(texts.slice(lo, hi - lo).to_pylist())
+                ends = np.append(0, np.cumsum(sizes))
+                decoded = [bpe.decode(ids[a:b]) for a, b in pairwise(ends)]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+                yield pa.record_batch([batch.column(0).slice(lo, hi - lo), lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+
+
 def digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text decoded from them."""
-    coded = decode(encode(docs, vocabulary), vocabulary)
+    coded = encode_and_decode(docs, vocabulary)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

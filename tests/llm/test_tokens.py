@@ -24,7 +24,9 @@ def vocabulary(name):
 def test_ids_and_decoded_text_equal_the_library(docs):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    rows = {r.doc_id: r for r in bpe.decode(bpe.encode(docs([*enumerate(TEXTS), (99, None)]), path), path).collect()}
+    table = docs([*enumerate(TEXTS), (99, None)])
+    rows = {r.doc_id: r for r in bpe.encode_and_decode(table, path).collect()}
+    assert bpe.decode(bpe.encode(table, path), path).orderBy("doc_id").collect() == [rows[i] for i in sorted(rows)]
     for i, text in [*enumerate(TEXTS), (99, "")]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert rows[i].ids == ids, text[:40]
