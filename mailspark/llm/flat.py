@@ -80,7 +80,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
 
 
 def of_texts(
-    column: pa.Array, gaps: np.ndarray = SPACE, size: int = 1 << 20
+    column: pa.Array, gaps: np.ndarray = SPACE, size: int = 1 << 18
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each row range: its first and last row, its words' hashes (A-Z folded), and each text's first word."""
     data, offsets = utf8(column)

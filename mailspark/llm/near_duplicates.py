@@ -142,14 +142,15 @@ def group(docs: DataFrame) -> DataFrame:
     copies = full.select("doc_id", *key).join(first, key).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     # One row for each distinct set, under its smallest id.
     alone = full.join(first, [*(full[k] == first[k] for k in key), full["doc_id"] == first["first"]], "left_semi")
-    banded = alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *SKETCH, F.explode("bands").alias("bucket"))
+    banded = alone.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = materialize(banded.join(shared, "bucket"), "buckets")
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"))
     wanted = texts.join(weights.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     found = wanted.mapInArrow(_full_sets, "doc_id long, shingles array<long>")
     sets = materialize(found.dropDuplicates(["doc_id"]), "shingles")
-    near = _connect(materialize(met.join(weights, "id").select("bucket", "id", "size", *SKETCH, "weight"), "members"), sets)
+    traits = alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *SKETCH).join(weights, "id")
+    near = _connect(materialize(met.join(traits, "id").select("bucket", "id", "size", *SKETCH, "weight"), "members"), sets)
     roots = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")).union(copies))
     return rows.join(roots, rows["doc_id"] == roots["node"], "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
