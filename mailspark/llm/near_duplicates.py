@@ -1,6 +1,6 @@
 """Near-duplicate groups of documents by min-max hashing.
 
-A document is its set of distinct two-word shingles. Each hash permutation gives
+A document is its set of distinct shingles, runs of a few words. Each hash permutation gives
 two signature values, the smallest and the largest hash, so half the hashing buys
 the same signature. Documents that agree on a band of values meet in a bucket; links
 are confirmed on the full sets.
@@ -14,6 +14,7 @@ by then needs no further comparison.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,21 +38,25 @@ LEAST_BITS = int(0.9 * BANDS * ROWS - 6 * (0.09 * BANDS * ROWS) ** 0.5)
 _FACTORS = mix(np.arange(1000, 1000 + BANDS * ROWS // 2, dtype=np.uint64)) | np.uint64(1)
 
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    """The distinct two-word shingles of a text; with one word, the word."""
-    return np.unique(mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) > 1 else hashes)
+def _shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The distinct shingles of ``width`` words of a text; a shorter text is one shingle."""
+    n = max(len(hashes) - width + 1, 1)
+    joined = hashes[:n]
+    for k in range(1, min(width, len(hashes))):
+        joined = mix(joined * np.uint64(3) + hashes[k : k + n])
+    return np.unique(joined)
 
 
-def _sets(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     for lo, hi, hashes, first in of_texts(column):
-        yield lo, hi, [_shingles(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield lo, hi, [_shingles(hashes[a:b], width) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
-def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Set size, two checksums of the set, the bit sketches, and the key of each band."""
     names = ["doc_id", "n_shingles", "sum_a", "sum_b", *SKETCH, "bands"]
     for batch in batches:
-        for lo, hi, sets in _sets(batch.column(1)):
+        for lo, hi, sets in _sets(batch.column(1), width):
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             sums, keys = np.zeros((2, hi - lo), np.uint64), np.zeros((hi - lo, BANDS), np.uint64)
@@ -79,9 +84,9 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names)
 
 
-def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lo, hi, sets in _sets(batch.column(1)):
+        for lo, hi, sets in _sets(batch.column(1), width):
             lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.record_batch([batch.column(0).slice(lo, hi - lo), lists], ["doc_id", "shingles"])
 
@@ -126,16 +131,17 @@ def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
         salts *= 8
 
 
-def group(docs: DataFrame) -> DataFrame:
+def group(docs: DataFrame, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (doc_id, text).
 
+    Documents are linked if they share 80% of their shingles of ``width`` words.
     The component is named by its smallest ``doc_id``. Texts without words, null ones
     included, are alone. Rows that repeat a ``doc_id`` count as one document and
     share their component; a row without ``doc_id`` is in none (null). Other columns
     are not read. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    rows = materialize(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, sum_a long, sum_b long, " + " long, ".join(SKETCH) + " long, bands array<long>"), "signatures")
+    rows = materialize(texts.mapInArrow(partial(_signatures, width=width), "doc_id long, n_shingles long, sum_a long, sum_b long, " + " long, ".join(SKETCH) + " long, bands array<long>"), "signatures")
     full = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     key = ["n_shingles", "sum_a", "sum_b"]
     first = materialize(full.groupBy(*key).agg(F.min("doc_id").alias("first")), "first_copies")
@@ -147,7 +153,7 @@ def group(docs: DataFrame) -> DataFrame:
     met = materialize(banded.join(shared, "bucket"), "buckets")
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"))
     wanted = texts.join(weights.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    found = wanted.mapInArrow(_full_sets, "doc_id long, shingles array<long>")
+    found = wanted.mapInArrow(partial(_full_sets, width=width), "doc_id long, shingles array<long>")
     sets = materialize(found.dropDuplicates(["doc_id"]), "shingles")
     traits = alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *SKETCH).join(weights, "id")
     near = _connect(materialize(met.join(traits, "id").select("bucket", "id", "size", *SKETCH, "weight"), "members"), sets)
@@ -160,12 +166,12 @@ def is_first() -> Column:
     return F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
+def keep_first(docs: DataFrame, width: int = 5) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group, with all its columns.
 
     Rows without ``doc_id`` stay. Of rows that repeat both ``doc_id`` and text, one stays.
     """
-    groups = materialize(group(docs), "groups")
+    groups = materialize(group(docs, width), "groups")
     kept = docs.join(groups.where(~is_first()).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
     repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
     if repeated.isEmpty():
@@ -175,5 +181,5 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Near-duplicate group of every document of the ``documents`` table."""
-    return group(spark.read.parquet(f"{base}/documents.parquet")).withColumn("kept", is_first())
+    """Near-duplicate group of every document of the ``documents`` table, by two-word shingles."""
+    return group(spark.read.parquet(f"{base}/documents.parquet"), width=2).withColumn("kept", is_first())

@@ -2,15 +2,16 @@
 
 import random
 
+import corpus_pipeline
 from mailspark.llm import near_duplicates
 from mailspark.llm.components import components
 
 
-def grouped(rows):
+def grouped(rows, width):
     sets, root = {}, {i: i for i, _ in rows}
     for i, text in rows:
         words = (text or "").lower().split()
-        sets[i] = set(zip(words, words[1:], strict=False)) or set(words)
+        sets[i] = {tuple(words[k : k + width]) for k in range(max(len(words) - width + 1, min(len(words), 1)))}
 
     def find(i):
         while root[i] != i:
@@ -35,8 +36,16 @@ def test_groups_match_all_pairs(docs):
             base = base if rng.random() < 0.7 else [word() if rng.random() < 0.04 else w for w in base]
             rows.append((len(rows), " ".join(word() if rng.random() < 0.03 else w for w in base)))
     rows += [(900, "One"), (901, "one"), (902, None), (903, ""), (904, "a b"), (905, "A  B"), (906, "long " * 50_000)]
-    got = {r.doc_id: r.component_id for r in near_duplicates.group(docs(rows)).collect()}
-    assert got == grouped(rows)
+    for width in (2, 5):
+        got = {r.doc_id: r.component_id for r in near_duplicates.group(docs(rows), width).collect()}
+        assert got == grouped(rows, width)
+
+
+def test_corpus_keeps_texts_that_share_pairs_of_words_only(spark, docs):
+    words = [f"w{i}" for i in range(100)]
+    edited = ["new" if i % 20 == 10 else w for i, w in enumerate(words)]  # shares 89 of 109 pairs, but 71 of 121 runs of five
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[:99]))]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs(rows), "").collect()) == [1, 2]
 
 
 def test_rows_without_or_with_repeated_ids(docs):
