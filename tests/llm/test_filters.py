@@ -104,3 +104,18 @@ def test_leaks_are_found_despite_edits(spark, docs):
         assert all(d < 100 or d == 200 for d, _ in hits)
     assert decontaminate.keep_unleaked(docs(ODD), bench).count() == len(ODD)
     assert decontaminate.leaks(docs(rows), bench.limit(0)).where("size(leaks) > 0").count() == 0
+
+
+def test_leaks_with_the_most_edits_allowed(spark, docs):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=8))
+    for length, edits in ((8, 1), (16, 3), (32, 6)):
+        items = [[word() for _ in range(length)] for _ in range(400)]
+        rows = []
+        for i, item in enumerate(items):
+            changed = rng.sample(range(length), edits)
+            copy = [word() if k in changed else w for k, w in enumerate(item)]
+            rows.append((i, " ".join([word() for _ in range(30)] + copy + [word() for _ in range(30)])))
+        bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+        found = decontaminate.leaks(docs(rows), bench).collect()
+        assert sum(any(x.item_id == r.doc_id for x in r.leaks) for r in found) >= 0.9 * len(items), length
