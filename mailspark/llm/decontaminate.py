@@ -146,6 +146,39 @@ class Index:
         return [(t, i, edits, max(0, at - int(first[t]))) for (i, t), (edits, at) in best.items()]
 
 
+class Phrases:
+    """Short items by a hash of all their words; they are found word for word."""
+
+    def __init__(self, item_ids: list[int], items: list[np.ndarray]):
+        self.item_ids, self.tables = item_ids, {}
+        for size in {*map(len, items)}:
+            which = np.array([i for i, w in enumerate(items) if len(w) == size])
+            keys = np.concatenate([self.keys(items[i], size) for i in which])
+            order = np.argsort(keys, kind="stable")
+            self.tables[size] = keys[order], which[order]
+
+    @staticmethod
+    def keys(words: np.ndarray, size: int) -> np.ndarray:
+        """A hash of each run of ``size`` words."""
+        n = max(0, len(words) - size + 1)
+        keys = words[:n]
+        for k in range(1, size):
+            keys = mix(keys * np.uint64(3) + words[k : k + n])
+        return keys
+
+    def find(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(text, item, edits, word) for the first place of each item in each text, as ``Index.find`` has them."""
+        text, found = np.repeat(np.arange(len(first) - 1), np.diff(first)), []
+        for size, (known, items) in self.tables.items():
+            keys = self.keys(words, size)
+            hit = np.flatnonzero(np.isin(keys, known) & (text[: len(keys)] == text[size - 1 :][: len(keys)]))
+            hit = hit[np.unique(keys[hit] ^ mix(text[hit].astype(np.uint64)), return_index=True)[1]]
+            lo, hi = np.searchsorted(known, keys[hit], "left"), np.searchsorted(known, keys[hit], "right")
+            for h, a, b in zip(hit, lo, hi, strict=True):
+                found += [(int(text[h]), int(i), 0, int(h - first[text[h]])) for i in items[a:b]]
+        return found
+
+
 def distance(item: np.ndarray, words: np.ndarray) -> int:
     """Word edits that turn ``item`` into the part of ``words`` that is closest to it."""
     row = np.zeros(len(words) + 1, np.int64)
@@ -156,16 +189,18 @@ def distance(item: np.ndarray, words: np.ndarray) -> int:
     return int(row.min())
 
 
-def _index(block: DataFrame, least: int, most: float, recall: float) -> Index | None:
+def _indexes(block: DataFrame, least: int, most: float, recall: float) -> list[Index | Phrases]:
     table = block.toArrow()
-    ids, items = [], []
+    long, short = ([], []), ([], [])
     for lo, hi, hashes, first in of_texts(table.column("text").combine_chunks(), MARKS):
         for i in range(lo, hi):
             words = hashes[first[i - lo] : first[i - lo + 1]]
-            if len(words) >= least:
+            if len(words):
+                ids, items = long if len(words) >= least else short
                 ids.append(table.column("item_id")[i].as_py())
                 items.append(words)
-    return Index(ids, items, most, recall) if items else None
+    indexes: list[Index | Phrases] = [Index(*long, most, recall)] if long[0] else []
+    return [*indexes, Phrases(*short)] if short[0] else indexes
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, most: float = 0.2, recall: float = 0.9, least: int = 8, block_chars: int = 4_000_000) -> DataFrame:
@@ -174,7 +209,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, most: float = 0.2, recall: floa
     A leak has the ``item_id``, the word edits between item and text (``most`` times
     the item's words, at most) and the ``word`` of the text where it begins. Case and
     punctuation do not count. Null and empty texts hold none. Items under ``least``
-    words turn up by chance and match nothing; items with equal texts all match.
+    words match word for word only; items with equal texts all match.
     The benchmark goes to every task in blocks of about ``block_chars`` characters,
     one pass over ``docs`` for each. Every other column of ``docs`` passes through;
     one already named ``leaks`` is replaced.
@@ -184,18 +219,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, most: float = 0.2, recall: floa
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     for n in range(blocks):
-        index = _index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n), least, most, recall)
+        indexes = _indexes(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n), least, most, recall)
 
-        def run(batches: Iterable[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterable[pa.RecordBatch], indexes: list[Index | Phrases] = indexes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = batch.column(batch.num_columns - 1).to_pylist()
                 for lo, _, hashes, first in of_texts(batch.column(text), MARKS, 1 << 18):
-                    for t, i, edits, word in index.find(hashes, first):
-                        found[lo + t].append({"item_id": index.item_ids[i], "edits": edits, "word": word})
+                    for index in indexes:
+                        for t, i, edits, word in index.find(hashes, first):
+                            found[lo + t].append({"item_id": index.item_ids[i], "edits": edits, "word": word})
                 kind = batch.schema.field("leaks").type
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind)], batch.schema.names)
 
-        if index:
+        if indexes:
             docs = docs.mapInArrow(run, schema)
     return docs
 

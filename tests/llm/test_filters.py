@@ -119,3 +119,10 @@ def test_leaks_with_the_most_edits_allowed(spark, docs):
         bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
         found = decontaminate.leaks(docs(rows), bench).collect()
         assert sum(any(x.item_id == r.doc_id for x in r.leaks) for r in found) >= 0.9 * len(items), length
+
+
+def test_short_items_are_found_word_for_word(spark, docs):
+    bench = spark.createDataFrame([(1, "What is rain?"), (2, "what is rain"), (3, "Why"), (4, "?"), (5, "one two three four five six seven")], "item_id long, text string")
+    rows = [(1, "so what is rain, what is rain"), (2, "what is"), (3, "rain why"), (4, "one two three four five six 7"), (5, "One two three four five six seven."), (6, None)]
+    found = {r.doc_id: sorted((x.item_id, x.edits, x.word) for x in r.leaks) for r in decontaminate.leaks(docs(rows), bench).collect()}
+    assert found == {1: [(1, 0, 1), (2, 0, 1)], 2: [], 3: [(3, 0, 1)], 4: [], 5: [(5, 0, 0)], 6: []}
