@@ -61,10 +61,12 @@ def split_landing(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Da
     return out
 
 
-def mailstore_landing(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows in, rows kept (distinct good rows) and rows quarantined."""
+def landing_counts(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Per table: rows in, and rows kept and quarantined by ``land_store`` in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
     parts = []
-    for name, (kept, bad) in split_landing(tables).items():
+    for name in [n for n in LANDING_RULES if n in tables]:
+        kept, bad = spark.read.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/_quarantine/{name}")
         rows_in = tables[name].agg(F.count(F.lit(1)).alias("rows_in"))
         k = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
         b = bad.agg(F.count(F.lit(1)).alias("rows_quarantined"))
@@ -83,7 +85,7 @@ def mailstore_landing(tables: dict[str, DataFrame]) -> DataFrame:
 def land_store(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
     """Write kept tables (in ranges of mailboxes; a large one spans several files) and quarantined rows with their table name."""
     for name, (kept, bad) in split_landing(tables).items():
-        kept.repartitionByRange("mailbox", F.xxhash64("*")).sortWithinPartitions("mailbox").write.mode(mode).parquet(f"{out_dir}/{name}")
+        kept.repartitionByRange("mailbox", F.xxhash64(*kept.columns)).sortWithinPartitions("mailbox").write.mode(mode).parquet(f"{out_dir}/{name}")
         bad.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row")).write.mode(
             "append" if mode == "append" else mode
         ).parquet(f"{out_dir}/_quarantine/{name}")
@@ -156,26 +158,38 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def write_parts(df: DataFrame, path: str, column: str | None = None) -> None:
+    """Write ``df`` partitioned by ``column``: a task writes few partitions, and a large one spans several files."""
+    parts = df.repartitionByRange(column, F.xxhash64(*df.columns)).write.partitionBy(column) if column else df.write
+    parts.mode("overwrite").parquet(path)
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Move a finished folder into place in one step; if ``final`` is there already, that one stays."""
+    fs, final_path, jvm = _fs(spark, final)
+    fs.mkdirs(final_path.getParent())
+    path = jvm.org.apache.hadoop.fs.Path(staged)
+    if not fs.rename(path, final_path):
+        if not fs.exists(final_path):
+            raise RuntimeError(f"could not move {staged} to {final}")
+        fs.delete(path, True)
+
+
 def write_snapshot(tables: dict[str, DataFrame], out_dir: str, snapshot_id: str) -> str:
     """Write a new store snapshot under ``out_dir/snapshot_id`` and swap it in.
 
     The tables are written to a fresh staging folder, which is then renamed
     into place; a snapshot id that already exists is left as it is, so a
     rerun with the same inputs and id is a no-op and gives the same
-    snapshot.  Returns the snapshot path.
+    snapshot.  So all its tables appear together or, if one cannot be written,
+    not at all.  Returns the snapshot path.
     """
     spark = next(iter(tables.values())).sparkSession
     final = f"{out_dir.rstrip('/')}/{snapshot_id}"
-    fs, final_path, jvm = _fs(spark, final)
-    if fs.exists(final_path):
-        return final
-    staging = f"{out_dir.rstrip('/')}/_staging-{snapshot_id}-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{staging}/{name}")
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    if not fs.rename(staged, final_path):
-        if fs.exists(final_path):
-            fs.delete(staged, True)
-        else:
-            raise RuntimeError(f"could not move snapshot into {final}")
+    fs, final_path, _ = _fs(spark, final)
+    if not fs.exists(final_path):
+        staging = f"{out_dir.rstrip('/')}/_staging-{snapshot_id}-{uuid.uuid4().hex}"
+        for name, df in tables.items():
+            write_parts(df, f"{staging}/{name}")
+        publish(spark, staging, final)
     return final

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailspark.operators import accounts
 from mailspark.operators import directory as dr
+from mailspark.operators.landing import write_snapshot
+from mailspark.session import fresh_path
 from mailspark.sources.maillog import dated_lines
 from mailspark.sources.tables import read_table
 
@@ -51,7 +54,24 @@ def import_worklist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def directory_load(spark: SparkSession, base: str) -> DataFrame:
-    return dr.directory_load(read_table(spark, base, "users"), read_table(spark, base, "domains"))
+    """The account dimension, written and read back."""
+    path = fresh_path(spark, "account-dimension")
+    write_account_dimension(spark, base, path)
+    return spark.read.parquet(path)
+
+
+def account_import(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The account dimension from exported files, written to ``folder`` with the bad records in quarantine beside it."""
+    folder = folder or fresh_path(spark, "accounts")
+    lines = read_table(spark, base, "dump_lines").where("kind IN ('accounts_csv', 'accounts_json')")
+    good, bad = accounts.account_import(accounts.read_accounts(lines), read_table(spark, base, "domains"))
+    path = write_snapshot({"accounts": good, "quarantine": bad}, folder, "import")
+    return spark.read.parquet(f"{path}/accounts")
+
+
+def directory_sync_plan(spark: SparkSession, base: str) -> DataFrame:
+    lines = read_table(spark, base, "dump_lines").where("kind = 'ldif'")
+    return accounts.directory_sync_plan(accounts.directory_entries(lines), read_table(spark, base, "users"))
 
 
 def store_accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -61,4 +81,4 @@ def store_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 def write_account_dimension(spark: SparkSession, base: str, path: str) -> None:
     """The account dimension written as a table."""
-    directory_load(spark, base).write.mode("overwrite").parquet(path)
+    dr.directory_load(read_table(spark, base, "users"), read_table(spark, base, "domains")).write.mode("overwrite").parquet(path)

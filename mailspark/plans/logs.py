@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailspark.operators import analytics, lifecycle, problems, search, sessions, traffic
+from mailspark.operators import analytics, bans, lifecycle, problems, search, sessions, trace, traffic
 from mailspark.operators.dates import date_range_filter as filter_days
 from mailspark.sources import maillog
-from mailspark.session import derived_table
+from mailspark.session import derived_table, fresh_path
 from mailspark.sources.tables import read_table
 
 AS_OF = "2024-01-31"
@@ -52,14 +52,35 @@ def lifecycle_events(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     )
 
 
-def mail_log_ingest(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """One typed row per dated mail-system line."""
-    return maillog.ingest_view(events(spark, base, as_of))
+def mail_log_ingest(spark: SparkSession, base: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
+    """One typed row per dated mail-system line, from the day-partitioned table at ``folder`` (a new one by default).
 
+    Only lines behind the last ``seq`` that the table holds are parsed and added.
+    """
+    folder = folder or fresh_path(spark, "mail-log")
+    maillog.ingest_lines(log_lines(spark, base), folder, as_of)
+    return maillog.read_ingested(spark, folder)
+
+
+def unprocessed_lines(spark: SparkSession, base: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
+    """Mail-system lines that no parsing rule understood, from the stage-partitioned table that the ingest writes beside its events."""
+    folder = folder or fresh_path(spark, "mail-log")
+    maillog.ingest_lines(log_lines(spark, base), folder, as_of)
+    return maillog.read_unparsed(spark, folder)
+
+
+def _relay_events(spark: SparkSession, base: str, as_of) -> DataFrame:
+    """The typed event table of the relay servers' log, written once per session."""
+    lines = read_table(spark, base, "relay_log").select("seq", "value")
+    return derived_table(spark, "relay_events", [f"{base.rstrip('/')}/relay_log.parquet"], (str(as_of),), lambda: maillog.mail_events(lines, as_of))
 
-def unprocessed_lines(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Mail-system lines that no parsing rule understood."""
-    return maillog.unparsed_lines(events(spark, base, as_of))
+
+def delivery_trace(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return trace.delivery_trace(_relay_events(spark, base, as_of))
+
+
+def login_ban_list(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return bans.login_ban_list(_relay_events(spark, base, as_of))
 
 
 def message_lifecycle(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -250,8 +271,3 @@ def mail_log_summary_report(spark: SparkSession, base: str, as_of=AS_OF, top: in
         ("Message detail", search.message_detail(ev), ["sender", "host", "qid", "epoch"], ["recipients"]),
         ("Messages with no size data", traffic.messages_without_size(lc), ["host", "qid", "epoch"], ["recipient"]),
     ])
-
-
-def write_ingest(spark: SparkSession, base: str, events_path: str, dead_letter_path: str, as_of=AS_OF) -> None:
-    """One-shot ingest: events by day and dead letters by stage."""
-    maillog.write_event_tables(events(spark, base, as_of), events_path, dead_letter_path)

@@ -12,10 +12,11 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailspark.operators import cleanup, mail_index, quotas
 from mailspark.operators import folders as fo
 from mailspark.operators import landing as ld
 from mailspark.operators import retention as rt
-from mailspark.session import input_state
+from mailspark.session import fresh_path, input_state, materialize
 from mailspark.sources.mailstore import FOLDER_DELETED, FOLDER_JUNK, FOLDER_TOP, load_store
 from mailspark.sources.tables import read_table
 
@@ -80,8 +81,9 @@ def retention_counts(spark, base, as_of=AS_OF):
 
 
 def purge_messages(spark, base, folder=FOLDER_JUNK, days=30, as_of=AS_OF):
-    """The message-property snapshot without the purged messages."""
-    return rt.purge_messages(_store(spark, base), folder, days, as_of)[1]
+    """Write a snapshot without the purged messages, and return its message properties."""
+    path = rewrite_snapshot(spark, base, fresh_path(spark, "purged-store"), folder, days, as_of)
+    return spark.read.parquet(f"{path}/message_properties")
 
 
 def cleanup_plan(spark, base, as_of=AS_OF):
@@ -118,7 +120,10 @@ def spam_header_routing(spark, base):
 
 
 def backup_manifest(spark, base):
-    return rt.backup_manifest(_store(spark, base))
+    """The backup manifest, written partitioned by label and read back."""
+    path = fresh_path(spark, "backup-manifest")
+    write_backup_manifest(spark, base, path)
+    return spark.read.parquet(path).select("mailbox", "message_id", F.col("label").cast("string").alias("label"), "path", "per_mailbox")
 
 
 def stale_flagged_messages(spark, base, years=1, as_of=AS_OF):
@@ -133,8 +138,11 @@ STORE_TABLES = ["folders", "messages", "folder_properties", "message_properties"
 
 
 def mailstore_landing(spark, base):
-    """Landing counts of the raw store tables (copies and broken keys included)."""
-    return ld.mailstore_landing({t: read_table(spark, base, t) for t in STORE_TABLES})
+    """Land the raw store tables (copies and broken keys included), and count rows kept and quarantined."""
+    tables = {t: read_table(spark, base, t) for t in STORE_TABLES}
+    folder = fresh_path(spark, "landed-store")
+    ld.land_store(tables, folder)
+    return ld.landing_counts(tables, folder)
 
 
 def fleet_sql(spark, base, sql: str = "SELECT mailbox, id, folder, count, foldersize FROM messagecount",
@@ -143,16 +151,46 @@ def fleet_sql(spark, base, sql: str = "SELECT mailbox, id, folder, count, folder
 
 
 def mailbox_json_export(spark, base):
-    users = read_table(spark, base, "users")
-    accounts = users.where(F.col("maildir").isNotNull() & (F.col("maildir") != "")).select(
-        F.col("username").alias("mailbox"), "maildir"
-    )
-    return ld.mailbox_json_export(fo.folder_message_counts(_store(spark, base)), accounts)
+    """One JSON document per mailbox with its folder counts, written and read back."""
+    path = fresh_path(spark, "mailbox-json")
+    export_mailbox_json(spark, base, path)
+    documents = "mailbox string, maildir string, result array<struct<folder_id:bigint,foldername:string,messages:bigint,bytes:bigint>>"
+    return spark.read.schema(documents).json(path)
+
+
+def nightly_cleanup(spark, base, as_of=AS_OF, out_dir: str | None = None):
+    """Clean up the fleet and report per mailbox.
+
+    The new messages, their properties, the list of files to delete and the report are one
+    snapshot under ``out_dir``: they appear together or not at all, and a second run on the
+    same store changes nothing.
+    """
+    out_dir = out_dir or fresh_path(spark, "cleanup")
+    inputs = ("folders", "folder_properties", "messages", "message_properties", "files")
+    state = [base, str(as_of), *(input_state(spark, f"{base}/{t}.parquet") for t in inputs)]
+    tables = cleanup.nightly_cleanup(_store(spark, base), read_table(spark, base, "files"), as_of)
+    path = ld.write_snapshot(tables, out_dir, f"cleanup-{crc32(repr(state).encode()):08x}")
+    return spark.read.parquet(f"{path}/report")
+
+
+def imap_index_sync(spark, base, path: str | None = None):
+    """What happens to each entry of the mail index; the new index is written to ``path``."""
+    path = path or fresh_path(spark, "mail-index")
+    entries = mail_index.imap_index_sync(_store(spark, base), read_table(spark, base, "mail"), read_table(spark, base, "users"))
+    entries = materialize(entries, "index-changes")
+    entries.where("action <> 'drop'").drop("action").write.parquet(path)
+    return entries
+
+
+def quota_report(spark, base):
+    lines = read_table(spark, base, "dump_lines").where("kind = 'store'")
+    return quotas.quota_report(lines, _store(spark, base).messages)
 
 
 def store_snapshot_rewrite(spark, base, folder=FOLDER_DELETED, days=30, as_of=AS_OF):
-    """The new messages table: the store less its retention candidates."""
-    return rt.purge_messages(_store(spark, base), folder, days, as_of)[0]
+    """Write a snapshot without the retention candidates, and return its messages."""
+    path = rewrite_snapshot(spark, base, fresh_path(spark, "store-snapshot"), folder, days, as_of)
+    return spark.read.parquet(f"{path}/messages")
 
 
 def spam_model_training(spark, base, days=7, as_of=AS_OF):
@@ -184,4 +222,5 @@ def write_backup_manifest(spark, base, path: str) -> None:
 
 def export_mailbox_json(spark, base, path: str) -> None:
     """One JSON document per mailbox."""
-    ld.write_json_documents(mailbox_json_export(spark, base), path)
+    accounts = read_table(spark, base, "users").where("maildir <> ''").select(F.col("username").alias("mailbox"), "maildir")
+    ld.write_json_documents(ld.mailbox_json_export(fo.folder_message_counts(_store(spark, base)), accounts), path)

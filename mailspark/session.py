@@ -43,6 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -50,7 +55,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     plan behind it) and is computed exactly once; readers of it get column
     pruning and filter pushdown from the Parquet scan.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -90,7 +95,7 @@ def derived_table(spark: SparkSession, name: str, inputs: list[str], params: tup
         p, fs = _fs(spark, path)
         if fs.exists(p):
             return spark.read.parquet(path)
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = fresh_path(spark, name)
     build().write.parquet(path)
     _DERIVED[key] = path
     return spark.read.parquet(path)

@@ -21,12 +21,15 @@ order one message's lines.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailspark.functions.hosts import resolve_host
 from mailspark.functions.patterns import match_groups, with_lateral
+from mailspark.operators.landing import publish, write_parts
 from mailspark.session import materialize as write_and_read
 
 # Month abbreviations of traditional syslog timestamps, in calendar order.
@@ -72,17 +75,24 @@ def scan_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     than n lines, so splits never overlap). The position inside a split comes from a
     monotonically increasing id taken at the scan, less the smallest id of that split.
     """
-    files = [f for path in paths for f in sorted(spark.read.text(path).inputFiles())]
-    ranks = spark.createDataFrame(list(enumerate(dict.fromkeys(files))), "rank long, file string")
-    raw = spark.read.text(paths).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"),
-    )
-    starts = raw.groupBy("file", "block").agg(F.min("mid").alias("first_mid")).join(ranks, "file")
+    scans = [
+        spark.read.text(path).select(
+            F.lit(i).alias("path"),
+            # Names come from the scan itself: other listings write the same file in another form.
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("mid"),
+            "value",
+        )
+        for i, path in enumerate(paths)
+    ]
+    raw = reduce(DataFrame.union, scans)
+    starts = raw.groupBy("path", "file", "block").agg(F.min("mid").alias("first_mid"))
+    # One row for each file.
+    ranks = starts.select("path", "file").distinct().withColumn("rank", F.row_number().over(Window.orderBy("path", "file")).cast("long") - 1)
     seq = F.col("rank") * F.lit(2**46) + F.col("block") + (F.col("mid") - F.col("first_mid"))
-    return raw.join(starts, ["file", "block"]).select(seq.cast("bigint").alias("seq"), "file", "value")
+    placed = raw.join(starts.join(ranks, ["path", "file"]), ["path", "file", "block"])
+    return placed.select(seq.cast("bigint").alias("seq"), "file", "value")
 
 
 def dated_lines(lines: DataFrame, as_of, dedupe: bool = True) -> DataFrame:
@@ -287,7 +297,45 @@ def resolve_client_domain(col: str = "client") -> Column:
     return F.when(c == "pickup", c).otherwise(resolve_host(c))
 
 
-def write_event_tables(events: DataFrame, events_path: str, dead_letter_path: str, mode: str = "overwrite") -> None:
-    """Write the event table partitioned by day and the dead letters partitioned by stage."""
-    ingest_view(events).write.mode(mode).partitionBy("day").parquet(events_path)
-    unparsed_lines(events).write.mode(mode).partitionBy("stage").parquet(dead_letter_path)
+def _commits(spark: SparkSession, folder: str) -> list[int]:
+    """The last ``seq`` of each commit of the event table at ``folder``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/events/upto=*")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return sorted(int(f.getPath().getName().split("=")[1]) for f in found)
+
+
+def ingest_lines(lines: DataFrame, folder: str, as_of, syslog_name: str = "postfix") -> None:
+    """Add the events of all ``lines`` (seq, value) that are not in the table at ``folder`` yet.
+
+    A run writes the lines that no rule understood, partitioned by stage, and then its events,
+    partitioned by day, which appear in one step as the commit ``upto=SEQ``. The next run starts
+    behind the last ``seq`` committed; what a run left that stopped before its commit is never read.
+    """
+    spark = lines.sparkSession
+    new = lines.where(F.col("seq") > max(_commits(spark, folder), default=-1))
+    last = new.agg(F.max("seq")).head()[0]
+    if last is not None:
+        events = materialize(mail_events(new, as_of, syslog_name))
+        write_parts(unparsed_lines(events), f"{folder}/unparsed/upto={last}", "stage")
+        staged = f"{folder}/_staging-{uuid.uuid4().hex}"
+        write_parts(ingest_view(events), staged, "day")
+        publish(spark, staged, f"{folder}/events/upto={last}")
+
+
+def _read_commits(spark: SparkSession, folder: str, table: str, columns: str) -> DataFrame:
+    commits = [f"{folder}/{table}/upto={last}" for last in _commits(spark, folder)]
+    if not commits:
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(f"{columns}, upto bigint").option("basePath", f"{folder}/{table}").parquet(*commits)
+    return rows.select([c.split()[0] for c in columns.split(", ")])
+
+
+def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """The event table of ``ingest_lines``; a filter on ``day`` reads only those days."""
+    return _read_commits(spark, folder, "events", "seq bigint, ts timestamp_ntz, day date, host string, service string, pid bigint, qid string, kind string")
+
+
+def read_unparsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that no rule understood, of all commits of ``ingest_lines``."""
+    return _read_commits(spark, folder, "unparsed", "seq bigint, host string, service string, payload string, stage string")

@@ -4,16 +4,33 @@ import json
 import os
 
 from mailspark.plans import directory, logs, store
+from mailspark.sources import maillog
 from tests.conftest import data_dir
 
 
-def test_ingest_tables_are_partitioned(spark, scratch):
+def test_ingest_resumes_behind_the_last_committed_line(spark, scratch):
     base = data_dir("sf0.001")
-    ev, dl = os.path.join(scratch, "events"), os.path.join(scratch, "dead")
-    logs.write_ingest(spark, base, ev, dl)
-    assert any(d.startswith("day=") for d in os.listdir(ev))
-    assert any(d.startswith("stage=") for d in os.listdir(dl))
-    assert spark.read.parquet(ev).count() == logs.mail_log_ingest(spark, base).count()
+    lines = logs.log_lines(spark, base)
+    half = lines.agg({"seq": "avg"}).head()[0]
+    maillog.ingest_lines(lines.where(f"seq <= {half}"), scratch, logs.AS_OF)
+    # A run that stopped before its commit leaves lines that no reader sees.
+    maillog.write_parts(maillog.unparsed_lines(logs.events(spark, base)), f"{scratch}/unparsed/upto=999999999", "stage")
+    rows = sorted(map(tuple, logs.mail_log_ingest(spark, base, folder=scratch).collect()), key=lambda r: r[0])
+    assert rows == sorted(map(tuple, maillog.ingest_view(logs.events(spark, base)).collect()), key=lambda r: r[0])
+    commits = sorted(os.listdir(f"{scratch}/events"))
+    assert len(commits) == 2
+    logs.mail_log_ingest(spark, base, folder=scratch)
+    assert sorted(os.listdir(f"{scratch}/events")) == commits
+    assert all(d.startswith(("day=", "_", ".")) for d in os.listdir(f"{scratch}/events/{commits[0]}"))
+    unparsed = [r.seq for r in logs.unprocessed_lines(spark, base, folder=scratch).collect()]
+    assert sorted(unparsed) == [r[0] for r in rows if r[7] is None]
+
+
+def test_a_date_range_reads_only_its_days(spark):
+    week = logs.date_range_filter(spark, data_dir("sf0.001"))
+    plan = week._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert {r.day.isoformat() for r in week.select("day").distinct().collect()} <= {f"2024-01-{d:02}" for d in range(7, 14)}
 
 
 def test_snapshot_rewrite_is_idempotent(spark, scratch):
