@@ -13,6 +13,7 @@ by then needs no further comparison.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mailspark.llm.components import components
 from mailspark.llm.flat import mix, of_texts
-from mailspark.session import materialize
+from mailspark.session import fresh_path, materialize
 
 # At a similarity of 0.8, 36 bands of 6 values miss a pair twice in 100,000.
 BANDS, ROWS = 36, 6
@@ -169,15 +170,21 @@ def is_first() -> Column:
 def keep_first(docs: DataFrame, width: int = 5) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group, with all its columns.
 
-    Rows without ``doc_id`` stay. Of rows that repeat both ``doc_id`` and text, one stays.
+    Each row is a document of its own, even where rows repeat a ``doc_id``: a row goes only if
+    its own text resembles that of a row before it. Rows without ``doc_id`` stay.
+
+    The texts are dealt out once, into a table in buckets; the comparison and the removal both
+    read it bucket by bucket and move only row numbers.
     """
-    groups = materialize(group(docs, width), "groups")
-    kept = docs.join(groups.where(~is_first()).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    spark = docs.sparkSession
+    row = max(docs.columns, key=len) + "_"  # longer than any other name, so it is none of them
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"texts_{uuid.uuid4().hex}"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id()).repartition(buckets, row)
+    numbered.write.bucketBy(buckets, row).option("path", fresh_path(spark, "texts")).saveAsTable(table)
+    numbered = spark.table(table)
+    groups = group(numbered.where("doc_id IS NOT NULL").select(F.col(row).alias("doc_id"), "text"), width)
+    copies = materialize(groups.where(~is_first()).select(F.col("doc_id").alias(row)), "copies")
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
