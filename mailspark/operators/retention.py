@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailspark.operators.folders import (
@@ -271,55 +271,30 @@ def backup_manifest(store: Store) -> DataFrame:
     return out.join(per, "mailbox")
 
 
-def stale_flagged_messages(store: Store, years: int = 1, flagged: bool = True, limit: int | None = None,
-                           as_of="2024-01-31", flag_tag: int | None = None) -> DataFrame:
-    """Per folder, messages with (or without) the follow-up flag dated before the cutoff.
+def _stale(years: int, as_of) -> Column:
+    """Whether mail was received before the day ``years`` before ``as_of``."""
+    return F.col("received") < F.add_months(F.lit(as_of_ts(as_of).date()), -12 * years).cast("timestamp_ntz")
 
-    Columns: mailbox, folder_id, message_id, date (delivery time), subject
-    and message_size.  With ``limit`` each folder lists its first messages only.
-    """
-    from mailspark.operators.folders import message_tag as _tag
-    from mailspark.sources.mailstore import TAG_FLAG_STATUS, TAG_SUBJECT
-    from pyspark.sql import Window
 
-    t0 = as_of_ts(as_of)
-    leap = (t0.month, t0.day) == (2, 29)
-    cut = _ts_lit(t0.replace(year=t0.year - years, day=28 if leap else t0.day))
-    tag = TAG_FLAG_STATUS if flag_tag is None else flag_tag
-    flag = _tag(store, tag, "propval_long", "_flag")
-    subj = _tag(store, TAG_SUBJECT, "propval_str", "subject")
-    m = (
-        store.messages.select("mailbox", "message_id", "parent_fid", "message_size")
-        .join(message_delivered(store), ["mailbox", "message_id"])
-        .join(flag, ["mailbox", "message_id"], "left")
-        .join(subj, ["mailbox", "message_id"], "left")
-    )
-    # A follow-up flag status of 2 means flagged; with a custom tag any non-zero value does.
-    is_flagged = (F.col("_flag") == 2) if flag_tag is None else (F.coalesce(F.col("_flag"), F.lit(0)) != 0)
-    is_flagged = F.coalesce(is_flagged, F.lit(False))
-    m = m.where((is_flagged if flagged else ~is_flagged) & (F.col("delivered") < cut))
-    out = m.select(
-        "mailbox", F.col("parent_fid").alias("folder_id"), "message_id", F.col("delivered").alias("date"),
-        F.coalesce(F.col("subject"), F.lit("")).alias("subject"),
-        "message_size",
-    )
+def stale_flagged_messages(mail: DataFrame, years: int = 1, flagged: bool = True, limit: int | None = None, as_of="2024-01-31") -> DataFrame:
+    """Per folder of the mail index, old messages with (or without) the follow-up flag.
+
+    Gives the date, the first 30 characters of the subject and the length of the text, or of
+    the HTML where there is no text. With ``limit`` each folder lists its first messages only.
+    """
+    old = mail.where((F.col("flagged") == flagged) & _stale(years, as_of))
+    body = F.coalesce(F.nullif("text", F.lit("")), "html", F.lit(""))
+    subject = F.substring(F.coalesce("subject", F.lit("")), 1, 30)
     if limit is not None:
-        w = Window.partitionBy("mailbox", "folder_id").orderBy("message_id")
-        out = out.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= limit).drop("_n")
-    return out
+        place = F.row_number().over(Window.partitionBy("mailbox", "folder_id").orderBy("uid"))
+        old = old.withColumn("place", place).where(F.col("place") <= limit)
+    return old.select("mailbox", "folder_id", "uid", F.to_date("received").alias("date"), subject.alias("subject"), F.length(body).alias("text_length"))
 
 
-def unflag_messages(store: Store, years: int = 1, as_of="2024-01-31", flag_tag: int | None = None) -> DataFrame:
-    """Every stale flagged message marked seen and unflagged (no limit)."""
-    stale = stale_flagged_messages(store, years, True, None, as_of, flag_tag).select("mailbox", "message_id")
-    m = store.messages.join(stale.withColumn("_hit", F.lit(True)), ["mailbox", "message_id"], "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return m.select(
-        "mailbox", "message_id", "parent_fid",
-        F.when(hit, F.lit(1)).otherwise(F.col("read_state")).cast("int").alias("read_state"),
-        F.when(hit, F.lit(False)).otherwise(F.lit(None).cast("boolean")).alias("flagged"),
-        hit.alias("changed"),
-    )
+def unflag_messages(mail: DataFrame, years: int = 1, as_of="2024-01-31") -> DataFrame:
+    """The mail index with every stale flagged message marked seen and unflagged (no limit)."""
+    hit = F.coalesce(F.col("flagged") & _stale(years, as_of), F.lit(False))
+    return mail.withColumns({"seen": F.col("seen") | hit, "flagged": F.col("flagged") & ~hit, "changed": hit})
 
 
 # Reference SQL (DuckDB) with the default parameters, over the raw tables by name.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailspark.operators import accounts
+from mailspark.operators import accounts, dumps
 from mailspark.operators import directory as dr
 from mailspark.operators.landing import write_snapshot
 from mailspark.session import fresh_path
@@ -82,3 +84,45 @@ def store_accounts(spark: SparkSession, base: str) -> DataFrame:
 def write_account_dimension(spark: SparkSession, base: str, path: str) -> None:
     """The account dimension written as a table."""
     dr.directory_load(read_table(spark, base, "users"), read_table(spark, base, "domains")).write.mode("overwrite").parquet(path)
+
+
+def _dump(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    return read_table(spark, base, "dump_lines").where(F.col("kind") == kind).select("seq", "file", "value")
+
+
+def _file_name(suffix: str) -> Column:
+    """The name of a line's file without its folder and ``suffix``."""
+    return F.regexp_replace(F.substring_index("file", "/", -1), f"{re.escape(suffix)}$", "")
+
+
+def store_properties(spark: SparkSession, base: str) -> DataFrame:
+    return dumps.store_properties(_dump(spark, base, "store"))
+
+
+def device_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return dumps.device_inventory(_dump(spark, base, "device"))
+
+
+def identity_map(spark: SparkSession, base: str) -> DataFrame:
+    """Users of the old mail system, from its overview and the detail file of each login."""
+    server = _dump(spark, base, "legacy_server").where("value LIKE 'server_guid%'").select(F.split("value", r"\s+")[1]).head()
+    details = _dump(spark, base, "legacy_details").select(_file_name(".txt").alias("login"), "value")
+    return dumps.identity_map(_dump(spark, base, "legacy_users"), details, server[0] if server else "")
+
+
+def account_login_match(spark: SparkSession, base: str) -> DataFrame:
+    return dumps.account_login_match(read_table(spark, base, "users"), identity_map(spark, base))
+
+
+def ldap_mailbox_types(spark: SparkSession, base: str) -> DataFrame:
+    lines = _dump(spark, base, "ldif").select("seq", _file_name(".ldif").alias("account"), "value")
+    return dumps.ldap_mailbox_types(read_table(spark, base, "users"), lines)
+
+
+def migration_manifest(spark: SparkSession, base: str) -> DataFrame:
+    return dumps.migration_manifest(_dump(spark, base, "migration"))
+
+
+def update_settings(spark: SparkSession, base: str, key: str = "settings.zarafa.v1.main.language", value_json: str = '"en_GB.UTF-8"') -> DataFrame:
+    settings = read_table(spark, base, "settings").select("mailbox", F.col("json").alias("settings"))
+    return dumps.update_settings(settings, key, value_json)

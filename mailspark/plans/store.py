@@ -127,11 +127,13 @@ def backup_manifest(spark, base):
 
 
 def stale_flagged_messages(spark, base, years=1, as_of=AS_OF):
-    return rt.stale_flagged_messages(_store(spark, base), years=years, as_of=as_of)
+    return rt.stale_flagged_messages(read_table(spark, base, "mail"), years, as_of=as_of)
 
 
 def unflag_messages(spark, base, years=1, as_of=AS_OF):
-    return rt.unflag_messages(_store(spark, base), years=years, as_of=as_of)
+    """The new state of every entry of the mail index, without its texts."""
+    mail = read_table(spark, base, "mail").select("mailbox", "folder_id", "uid", "message_id", "flagged", "seen", "received")
+    return rt.unflag_messages(mail, years, as_of)
 
 
 STORE_TABLES = ["folders", "messages", "folder_properties", "message_properties", "permissions", "headers"]
