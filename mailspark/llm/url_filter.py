@@ -61,6 +61,10 @@ def host_counts(pages: DataFrame) -> DataFrame:
     return judged.groupBy(F.col("doc_id").alias("host")).agg(F.count("*").alias("n"), F.sum((~F.col("kept")).cast("long")).alias("bad"))
 
 
+# Suffixes of two labels, under which registries give out names: a general label and a country.
+SHARED_SUFFIX = r"^(ac|co|com|edu|go|gov|gob|mil|ne|net|or|org)\.[a-z]{2}$"
+
+
 def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
     """``groups`` (n, bad) with the pseudo-counts ``a`` and ``b`` of their posterior around ``prior``.
 
@@ -82,9 +86,11 @@ def reputation(hosts: DataFrame, limit: float = 0.3, errors: float = 1.64) -> Da
 
     The bound lies ``errors`` standard deviations under the posterior share; a host is
     blocked when it exceeds ``limit``. The registered domain is the last two labels of a
-    host, the suffix the last one.
+    host, the suffix the last one; under a suffix of two labels such as ``co.uk`` each has one label more.
     """
-    named = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    two = F.substring_index("host", ".", -2).rlike(SHARED_SUFFIX)
+    last = lambda n: F.when(two, F.substring_index("host", ".", -n - 1)).otherwise(F.substring_index("host", ".", -n))
+    named = hosts.withColumn("domain", last(2)).withColumn("suffix", last(1))
     total = lambda df, *keys: df.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     n, bad = named.agg(F.sum("n"), F.sum("bad")).first()
     share = F.col("a") / (F.col("a") + F.col("b"))

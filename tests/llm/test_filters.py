@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from mailspark.llm import decontaminate, quality, toxicity
+from mailspark.llm import decontaminate, quality, toxicity, url_filter
 
 ODD = [(1, None), (None, ""), (2, " \t\n"), (3, "one"), (3, "one")]
 
@@ -126,3 +126,10 @@ def test_short_items_are_found_word_for_word(spark, docs):
     rows = [(1, "so what is rain, what is rain"), (2, "what is"), (3, "rain why"), (4, "one two three four five six 7"), (5, "One two three four five six seven."), (6, None)]
     found = {r.doc_id: sorted((x.item_id, x.edits, x.word) for x in r.leaks) for r in decontaminate.leaks(docs(rows), bench).collect()}
     assert found == {1: [(1, 0, 1), (2, 0, 1)], 2: [], 3: [(3, 0, 1)], 4: [], 5: [(5, 0, 0)], 6: []}
+
+
+def test_sites_under_a_shared_suffix_have_reputations_of_their_own(spark):
+    hosts = [("good.co.uk", 40, 0), *((f"bad{i}.co.uk", 400, 400) for i in range(20)), ("a.good.com", 40, 0), ("good.com", 40, 0)]
+    judged = url_filter.reputation(spark.createDataFrame(hosts, "host string, n long, bad long"))
+    blocked = {r.host: r.blocked for r in judged.collect()}
+    assert blocked == {h: h.startswith("bad") for h, _, _ in hosts}
