@@ -223,6 +223,23 @@ def apply_training_actions(messages: DataFrame, spam: DataFrame, ham: DataFrame)
     )
 
 
+def hard_delete_learned(store: Store, spam: DataFrame, ham: DataFrame) -> dict[str, DataFrame]:
+    """``messages``, ``message_properties`` and ``headers`` without learned spam; learned ham is marked read.
+
+    A message that was learned as both is deleted. Properties and headers of other ids stay,
+    also where they have no message.
+    """
+    key = ["mailbox", "message_id"]
+    gone = spam.select(*key).distinct()
+    messages = store.messages.join(gone, key, "left_anti").join(ham.select(*key).distinct().withColumn("ham", F.lit(True)), key, "left")
+    read = F.when(F.col("ham"), 1).otherwise(F.col("read_state")).cast("int")
+    return {
+        "messages": messages.withColumn("read_state", read).select(*MESSAGE_COLUMNS),
+        "message_properties": store.message_properties.join(gone, key, "left_anti"),
+        "headers": store.headers.join(gone, key, "left_anti"),
+    }
+
+
 def spam_header_routing(messages: DataFrame, headers: DataFrame) -> DataFrame:
     """Junk when an X-Spam or X-Spam-Flag header says yes (any case), else Inbox."""
     says_yes = (F.lower(F.col("name")).isin("x-spam", "x-spam-flag")) & (F.lower(F.col("value")) == "yes")

@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "domain_mailbox_map": directory.DOMAIN_MAILBOX_MAP_SQL,
     "account_census": directory.ACCOUNT_CENSUS_SQL,
     "job_outcome_summary": directory.JOB_OUTCOME_SUMMARY_SQL,
+    "license_check": directory.LICENSE_CHECK_SQL,
     "import_worklist": directory.IMPORT_WORKLIST_SQL,
     "directory_load": directory.DIRECTORY_LOAD_SQL,
 }

@@ -11,7 +11,9 @@ from mailspark.operators import accounts, dumps
 from mailspark.operators import directory as dr
 from mailspark.operators.landing import write_snapshot
 from mailspark.session import fresh_path
+from mailspark.operators.folders import message_delivered
 from mailspark.sources.maillog import dated_lines
+from mailspark.sources.mailstore import FOLDER_SENT, load_store
 from mailspark.sources.tables import read_table
 
 AS_OF = "2024-01-31"
@@ -110,6 +112,16 @@ def identity_map(spark: SparkSession, base: str) -> DataFrame:
     return dumps.identity_map(_dump(spark, base, "legacy_users"), details, server[0] if server else "")
 
 
+def license_check(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return dr.license_check(*(read_table(spark, base, t) for t in ("licenses", "domains", "users")), as_of)
+
+
+def idle_accounts(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    store = load_store(spark, base)
+    sent = store.messages.where(F.col("parent_fid") == FOLDER_SENT).join(message_delivered(store), ["mailbox", "message_id"])
+    return dr.idle_accounts(read_table(spark, base, "users"), device_inventory(spark, base), sent, as_of)
+
+
 def account_login_match(spark: SparkSession, base: str) -> DataFrame:
     return dumps.account_login_match(read_table(spark, base, "users"), identity_map(spark, base))
 

@@ -79,6 +79,12 @@ def delivery_trace(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return trace.delivery_trace(_relay_events(spark, base, as_of))
 
 
+def alias_usage(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Aliases in the logs of the mail servers and of the relay servers together."""
+    columns = ["kind", "orig_to", "recipient", "ts"]
+    return search.alias_usage(events(spark, base, as_of).select(columns).union(_relay_events(spark, base, as_of).select(columns)))
+
+
 def login_ban_list(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return bans.login_ban_list(_relay_events(spark, base, as_of))
 

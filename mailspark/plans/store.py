@@ -115,6 +115,14 @@ def apply_training_actions(spark, base, days=7, as_of=AS_OF):
     return rt.apply_training_actions(st.messages, rt.junk_training_set(st, days, as_of), rt.ham_training_set(st))
 
 
+def hard_delete_learned(spark, base, days=7, as_of=AS_OF, out_dir: str | None = None):
+    """Write a snapshot without the learned spam, and return its messages."""
+    st = _store(spark, base, headers=True)
+    tables = rt.hard_delete_learned(st, rt.junk_training_set(st, days, as_of), rt.ham_training_set(st))
+    path = ld.write_snapshot(tables, out_dir or fresh_path(spark, "learned-store"), f"learned-{str(as_of)[:10]}")
+    return spark.read.parquet(f"{path}/messages")
+
+
 def spam_header_routing(spark, base):
     return rt.spam_header_routing(read_table(spark, base, "messages"), read_table(spark, base, "headers"))
 

@@ -6,7 +6,9 @@ import os
 import pytest
 
 from mailspark.operators import cleanup, mail_index, quotas
+from mailspark.operators.directory import idle_accounts
 from mailspark.operators.landing import write_snapshot
+from mailspark.operators.retention import hard_delete_learned
 from mailspark.sources.mailstore import TAG_CONTAINER_CLASS, TAG_LAST_MODIFIED, Store, timestamp_to_filetime
 
 MESSAGES = "mailbox string, message_id long, parent_fid long, message_size long, is_deleted int, read_state int, mid_string string"
@@ -80,3 +82,21 @@ def test_index_keeps_uids_numbers_new_mail_and_settles(spark):
     ])
     again = mail_index.imap_index_sync(store, first.where("action <> 'drop'").drop("action"), users)
     assert {r.action for r in again.collect()} == {"keep"}
+
+
+def test_learned_spam_goes_for_good_with_its_traces(spark):
+    store = store_of(spark, [("a", i, 13, 1, 0, 0, "") for i in range(1, 5)], [("a", i, dt.datetime(2024, 1, 1)) for i in (1, 2, 9)])
+    store.headers = spark.createDataFrame([("a", i, "X-Spam", "yes") for i in (1, 2, 9)], "mailbox string, message_id long, name string, value string")
+    ids = lambda *i: spark.createDataFrame([("a", x) for x in i], "mailbox string, message_id long")
+    left = hard_delete_learned(store, ids(1, 4), ids(1, 2))
+    assert sorted((r.message_id, r.read_state) for r in left["messages"].collect()) == [(2, 1), (3, 0)]
+    for name in ("message_properties", "headers"):
+        assert sorted(r.message_id for r in left[name].collect()) == [2, 9]
+
+
+def test_idle_accounts_were_used_neither_by_device_nor_by_sending(spark):
+    users = [(1, "a", 0, "/var/lib/m"), (2, "b", 0, "/var/lib/m"), (3, "c", 0, "/var/lib/m"), (4, "d", 1, "/var/lib/m"), (5, "e", 0, "/srv/m"), (0, "f", 0, "/var/lib/m")]
+    users = spark.createDataFrame(users, "id long, username string, status int, maildir string")
+    devices = spark.createDataFrame([("a", "2023-11-02"), ("a", "2020-01-01"), ("b", "2023-11-01"), ("b", "never"), ("B", "2024-01-01")], "mailbox string, last_sync string")
+    sent = spark.createDataFrame([("b", dt.datetime(2023, 11, 1, 23, 59))], "mailbox string, delivered timestamp_ntz")
+    assert sorted((r.username, r.idle) for r in idle_accounts(users, devices, sent).collect()) == [("a", False), ("b", True), ("c", True)]

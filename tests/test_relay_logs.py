@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from collections import deque
 
-from mailspark.operators import bans, trace
+from mailspark.operators import bans, search, trace
 
 EVENTS = "seq long, ts timestamp_ntz, qid string, kind string, relay string, recipient string, status_text string, payload string"
 T0 = dt.datetime(2024, 1, 1)
@@ -89,3 +89,13 @@ def test_bans_equal_a_pass_over_single_failures(spark):
     own = [(0, at(1), None, "warning", None, None, None, f"warning: localhost[{a}]: SASL PLAIN authentication failed: x") for a in ("127.0.0.1", "::1") for _ in range(9)]
     found = bans.login_ban_list(spark.createDataFrame(rows + own, EVENTS)).collect()
     assert len(expected) > 20 and {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_aliases_fold_the_domain_only(spark):
+    schema = "kind string, orig_to string, recipient string, ts timestamp_ntz"
+    rows = [
+        ("sent", "Team@A.test", "x@b.test", at(1)), ("sent", "Team@a.TEST", "x@B.test", at(5)), ("forwarded", "Team@a.test", "y@b.test", at(3)),
+        ("sent", "team@a.test", "x@b.test", at(2)), ("sent", None, "x@b.test", at(2)), ("deferred", "late@a.test", "x@b.test", at(2)), ("sent", "root", "x", at(4)),
+    ]
+    found = search.alias_usage(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found)) == [("Team@a.test", 2, 1, 2, at(5)), ("root", 1, 0, 1, at(4)), ("team@a.test", 1, 0, 1, at(2))]
