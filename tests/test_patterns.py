@@ -4,17 +4,17 @@ from pyspark.sql import functions as F
 
 from mailspark.functions.patterns import SEP, match_groups, with_lateral
 
-PATTERN = r"^to=<([^>]*)>,\s+(?:orig_to=<([^>]*)>,\s+)?relay=([^,]+), status=(\S+)(.*)$"
+PATTERN = r"^(\d+) x ([a-z\x01]+)(?: \(([^)]*)\))? at (\S+)(.*)$"
 
-# Made-up log payloads: plain, with the optional group, with the separator
-# character inside a group, with a line break inside, and not matching.
+# Made-up shopping lines: plain, with the optional remark, with the separator character
+# inside groups, with a line break inside, with one at the end, and not matching.
 ROWS = [
-    ("to=<a@x.org>, relay=mx[1.2.3.4]:25, status=sent (250 ok)",),
-    ("to=<b@x.org>, orig_to=<c@x.org>, relay=local, status=deferred",),
-    (f"to=<d{SEP}e@x.org>, relay=r{SEP}s, status=bounced (no)",),
-    ("to=<f@x.org>, relay=mx, status=sent (a\nb)",),
-    ("to=<g@x.org>, relay=mx, status=sent (ends with a break)\n",),
-    ("from=<h@x.org>, size=10",),
+    ("3 x apple at 0.40 each",),
+    ("1 x bread (sliced, dark) at 2.10",),
+    (f"2 x pe{SEP}ar at 0{SEP}50 each",),
+    ("5 x plum at 0.10 ripe\nor not",),
+    ("4 x fig at 0.30 each\n",),
+    ("no fruit today",),
     ("",),
     (None,),
 ]
@@ -29,8 +29,8 @@ def test_match_groups_equals_regexp_extract(spark):
     ).otherwise(none)
     rows = df.select(match_groups(p, PATTERN, 5).alias("got"), want.alias("want")).collect()
     assert [r.got for r in rows] == [r.want for r in rows]
-    assert rows[2].got[0] == f"d{SEP}e@x.org"
-    assert rows[1].got[1] == "c@x.org" and rows[0].got[1] == ""
+    assert rows[2].got[1] == f"pe{SEP}ar"
+    assert rows[1].got[2] == "sliced, dark" and rows[0].got[2] == ""
     assert rows[5].got == [None] * 5 and rows[7].got is None
 
 
@@ -38,5 +38,5 @@ def test_filters_above_lateral_columns_read_them(spark):
     df = spark.createDataFrame(ROWS, "p string")
     out = with_lateral(df, g=match_groups(F.col("p"), PATTERN, 5)).where(F.col("g")[0].isNotNull())
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert out.count() == 4  # the line with an inner break does not match
+    assert out.count() == 4  # the text with an inner break does not match
     assert plan.count("regexp_replace") == 1
