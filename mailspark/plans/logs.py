@@ -118,8 +118,10 @@ def top_senders(spark: SparkSession, base: str, as_of=AS_OF, top: int = 20) -> D
     return traffic.top_senders(lifecycle_events(spark, base, as_of), top)
 
 
-def top_recipients(spark: SparkSession, base: str, as_of=AS_OF, top: int = 20) -> DataFrame:
-    return traffic.top_recipients(lifecycle_events(spark, base, as_of), top)
+def top_recipients(spark: SparkSession, base: str, as_of=AS_OF, top: int = 20, use_orig_to: bool = False) -> DataFrame:
+    """The busiest recipients; with ``use_orig_to`` aliases count instead of the addresses behind them."""
+    rows = lifecycle_events(spark, base, as_of)
+    return traffic.top_recipients(search.by_original_recipient(rows) if use_orig_to else rows, top)
 
 
 def messages_without_size(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
