@@ -46,11 +46,10 @@ def _without_recipient(c: Column) -> Column:
 
 
 def _from_srs(c: Column) -> Column:
-    """The last two fields of a rewritten sender are the original domain and user."""
-    fields = F.split(F.substring_index(c, "@", 1), "=")
-    n = F.size(fields)
-    original = F.concat(F.get(fields, n - 1), F.lit("@"), F.get(fields, n - 2))
-    return F.when(F.lower(c).rlike("^srs[01][-+=]") & (n > 3), original).otherwise(c)
+    """``SRS0=hash=time=domain=user@forwarder`` as ``user@domain``; SRS1 has a hash and a host before that."""
+    field = "[^=@]*="
+    rewritten = rf"(?i)^srs(?:0|1[-+=]{field}{field})[-+=]{field}{field}([^=@]+)=(.+)@[^@]*$"
+    return F.regexp_replace(c, rewritten, "$2@$1")
 
 
 def lower_domain_part(c: Column) -> Column:

@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailspark.functions.running import running_total
 from mailspark.operators.folders import folder_class
 from mailspark.session import materialize
 from mailspark.sources.mailstore import Store
 
 
-def number_within(rows: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
-    """``rows`` with ``name``: each row's place (from 1) in its group by the unique column ``order``.
-
-    A range partitioning cuts large groups into stretches; places inside a stretch are
-    offset by the sizes of the group's earlier stretches, so no task holds a whole group.
-    """
-    # Written once: a range partitioning computed twice could draw other bounds.
-    ranged = materialize(rows.repartitionByRange(*keys, order).withColumn("_part", F.spark_partition_id()), "ranged")
-    sizes = ranged.groupBy(*keys, "_part").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*keys, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(order))
-    return ranged.withColumn(name, place).join(before, [*keys, "_part"]).withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
-
-
 def imap_index_sync(store: Store, mail: DataFrame, users: DataFrame) -> DataFrame:
     """Every entry of the index with what happens to it: ``keep``, ``update``, ``add`` or ``drop``.
 
@@ -47,6 +33,6 @@ def imap_index_sync(store: Store, mail: DataFrame, users: DataFrame) -> DataFram
     columns = ["mailbox", "folder_id", "uid", "message_id", "seen", "action"]
     old = old.withColumn("action", action).withColumn("seen", F.when(stays, F.col("read")).otherwise(F.col("seen"))).select(columns)
     highest = entries.groupBy("mailbox", "folder_id").agg(F.max("uid").alias("highest"))
-    new = number_within(both.where("kept_uid IS NULL").select(*key, F.col("read").alias("seen")), key[:2], "message_id", "place")
+    new = running_total(both.where("kept_uid IS NULL").select(*key, F.col("read").alias("seen")), key[:2], ["message_id"], F.lit(1), "place")
     new = new.join(highest, ["mailbox", "folder_id"], "left").withColumn("uid", F.coalesce("highest", F.lit(0)) + F.col("place"))
     return old.unionByName(new.withColumn("action", F.lit("add")).select(columns))

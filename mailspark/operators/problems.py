@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailspark.functions.addresses import normalize_address
 from mailspark.functions.hosts import resolve_host
 
 # What varies between reports of one problem, and the mark that takes its place, in this order.
@@ -148,6 +149,21 @@ def smtpd_reject_detail(ev: DataFrame, add_from: bool = False, add_to: bool = Fa
     return _count(rows, "action", "stage", "reason", "offender")
 
 
+def rejected_senders(ev: DataFrame) -> DataFrame:
+    """Refused mail per real sender: lines, recipients, client addresses and final refusals.
+
+    Numbers that bulk mail puts into its bounce addresses and the rewriting of forwarders are
+    undone, so one sender is one row. An empty sender is ``<>``.
+    """
+    rejects = ev.where("service = 'smtpd' AND kind = 'smtpd_action' AND action = 'reject' AND sender IS NOT NULL")
+    sender = F.when(F.col("sender") == "", "<>").otherwise(F.lower(normalize_address("sender", verp=1, srs=True)))
+    address = F.nullif(F.regexp_extract("client", r"\[([^\]]*)\]", 1), F.lit(""))
+    rows = rejects.select(sender.alias("sender"), F.lower("recipient").alias("recipient"), address.alias("client"), F.col("reason").rlike(r"^5\d\d\b").alias("hard"))
+    return rows.groupBy("sender").agg(
+        F.count("*").alias("rejects"), F.countDistinct("recipient").alias("recipients"), F.countDistinct("client").alias("clients"), F.count_if("hard").alias("hard")
+    )
+
+
 def nested_top_k(counts: DataFrame, groups: list[str], leaf: str, top: int | None = 5,
                  count_col: str = "count") -> DataFrame:
     """Top leaves inside each group, with the group's total taken before the cut.

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailspark.operators import accounts, dumps
+from mailspark.operators import accounts, dumps, migration
 from mailspark.operators import directory as dr
 from mailspark.operators.landing import write_snapshot
 from mailspark.session import fresh_path
@@ -135,6 +135,10 @@ def migration_manifest(spark: SparkSession, base: str) -> DataFrame:
     return dumps.migration_manifest(_dump(spark, base, "migration"))
 
 
+def migration_plan(spark: SparkSession, base: str) -> DataFrame:
+    return migration.migration_plan(_dump(spark, base, "migration"), _dump(spark, base, "legacy_details"), read_table(spark, base, "users"))
+
+
 def update_settings(spark: SparkSession, base: str, key: str = "settings.zarafa.v1.main.language", value_json: str = '"en_GB.UTF-8"') -> DataFrame:
     settings = read_table(spark, base, "settings").select("mailbox", F.col("json").alias("settings"))
     return dumps.update_settings(settings, key, value_json)

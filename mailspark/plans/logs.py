@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailspark.operators import analytics, bans, lifecycle, problems, search, sessions, trace, traffic
+from mailspark.operators import analytics, bans, lifecycle, outages, problems, search, sessions, trace, traffic
 from mailspark.operators.dates import date_range_filter as filter_days
 from mailspark.sources import maillog
 from mailspark.session import derived_table, fresh_path
@@ -149,6 +149,14 @@ def content_reject_detail(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
     return problems.content_reject_detail(events(spark, base, as_of))
 
 
+def rejected_senders(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return problems.rejected_senders(events(spark, base, as_of))
+
+
+def delivery_outages(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return outages.delivery_outages(events(spark, base, as_of))
+
+
 def warning_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return problems.warning_summary(events(spark, base, as_of))
 

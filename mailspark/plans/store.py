@@ -12,7 +12,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailspark.operators import cleanup, mail_index, quotas
+from mailspark.operators import cleanup, mail_index, migration, quotas, repair, text_index
 from mailspark.operators import folders as fo
 from mailspark.operators import landing as ld
 from mailspark.operators import retention as rt
@@ -192,6 +192,25 @@ def imap_index_sync(spark, base, path: str | None = None):
     return entries
 
 
+def store_repair(spark, base, out_dir: str | None = None):
+    """Repair every folder tree, and report per mailbox; the new folders and messages are one snapshot under ``out_dir``."""
+    state = [base, *(input_state(spark, f"{base}/{t}.parquet") for t in ("folders", "messages"))]
+    tables = repair.store_repair(_store(spark, base))
+    path = ld.write_snapshot(tables, out_dir or fresh_path(spark, "repaired-store"), f"repair-{crc32(repr(state).encode()):08x}")
+    return spark.read.parquet(f"{path}/report")
+
+
+def mail_search_index(spark, base, path: str | None = None):
+    """The full-text index of all mail, written to ``path`` with a folder for each mailbox and read back."""
+    path = path or fresh_path(spark, "text-index")
+    text_index.write_index(text_index.build_index(read_table(spark, base, "mail")), path)
+    return text_index.read_index(spark, path)
+
+
+def migration_groups(spark, base):
+    return migration.migration_groups(*(read_table(spark, base, t) for t in ("users", "permissions", "messages")))
+
+
 def quota_report(spark, base):
     lines = read_table(spark, base, "dump_lines").where("kind = 'store'")
     return quotas.quota_report(lines, _store(spark, base).messages)
