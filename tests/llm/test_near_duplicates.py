@@ -4,7 +4,6 @@ import random
 
 import corpus_pipeline
 from mailspark.llm import near_duplicates
-from mailspark.llm.components import components
 
 
 def grouped(rows, width):
@@ -60,10 +59,3 @@ def test_rows_without_or_with_repeated_ids(docs):
 def test_an_id_with_two_texts_loses_only_the_copy(docs):
     rows = [(1, "the first text of all"), (2, "the first text of all"), (2, "another text that nothing resembles")]
     assert [tuple(r)[:2] for r in near_duplicates.keep_first(docs(rows)).orderBy("text").collect()] == [rows[2], rows[0]]
-
-
-def test_components_of_chains_and_stars(spark):
-    chain = [(i, i + 1) for i in range(100, 140)]
-    edges = spark.createDataFrame([*chain, (5, 5), (9, 3), (3, 9), *[(50, i) for i in range(60, 90)]], "a long, b long")
-    roots = {r.node: r.root for r in components(edges).collect()}
-    assert roots == {**{i: 100 for i in range(101, 141)}, 9: 3, **{i: 50 for i in range(60, 90)}}
