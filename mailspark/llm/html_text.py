@@ -2,8 +2,9 @@
 
 Every block of the page gets a density: characters per tag, lowered where links make
 up the text. Articles are blocks whose children are dense, so the block with the
-largest sum of child densities is the core of the page. The least density on the way from
-the body to that core is what text beside it must reach to belong to the article.
+largest sum of child densities is the core of the page. Beside it, plain text belongs to
+the article too, such as a title or a short last section; text that is mostly links must be
+as dense as the thinnest block on the way from the body to the core.
 """
 
 from __future__ import annotations
@@ -26,12 +27,25 @@ ASIDE_NAMES = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo promotion related reply replies respond "
     "search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Words of layout that may stand beside those: "left-sidebar" is no article text, "share-price" may be.
+LAYOUT = frozenset(
+    "area article articles bar block blog body bottom box btn button buttons center col column container content desktop entry fixed form global google "
+    "group header icon icons image inner item items left links link list main media message mobile module page panel post posts primary reader right row "
+    "section secondary signup site slot sticky stories story sub text title top unit user users video web wrap wrapper".split()
+)
+HEAD_PARTS = frozenset("base link meta noscript object script style template title".split())
 # A start tag of the key closes an open element of the value, up to the nearest holder of either.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot article section div main body html".split())
 SPACE = re.compile(r"\s+")
 
 
+def _names_aside(value: str) -> bool:
+    """Whether one of the names in a class, id or role stands for something beside the article."""
+    names = (set(re.findall("[a-z]+", name)) for name in value.lower().split())
+    return any(not ASIDE_NAMES.isdisjoint(words) and words <= ASIDE_NAMES | LAYOUT for words in names)
+
+
 class Block:
     """A block element: its parts (texts and blocks, in page order), tags and characters."""
 
@@ -54,8 +68,14 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Block("root", None, False)
         self.order, self.links = [self.root], 0
+        self.head: Block | None = None
+        self.headers: list[Block] = []
         self.feed(html)
         self.close()
+        for header in self.headers:  # right above paragraphs it is the text's own, not the site's
+            header.skipped = not any(isinstance(b, Block) and b.tag == "p" for b in header.parent.parts)
+        for block in self.order[1:]:
+            block.skipped = block.skipped or block.parent.skipped
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -66,12 +86,21 @@ class Page(HTMLParser):
             elif tag == "br":
                 self.at.parts.append(" ")
             return
+        if self.at.tag == "title":
+            self.at = self.at.parent
+        if self.head and tag not in HEAD_PARTS:
+            self.at, self.head = self.head.parent, None
         self._close_implied(tag)
         self.links = 0
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         inner = self.at.tag in ("article", "main", "section")
-        aside = tag in ASIDE or tag == "header" and not inner or not ASIDE_NAMES.isdisjoint(names) and tag not in ("html", "body", "article", "main")
-        block = Block(tag, self.at, self.at.skipped or aside)
+        named = any(k in ("class", "id", "role") and v and _names_aside(v) for k, v in attrs)
+        aside = tag in ASIDE or named and tag not in ("html", "body", "article", "main")
+        header = tag == "header" and not inner and not aside
+        block = Block(tag, self.at, aside or header)
+        if header and self.at.tag == "div":
+            self.headers.append(block)
+        if tag == "head":
+            self.head = block
         self.at.parts.append(block)
         self.order.append(block)
         if tag not in VOID:
@@ -95,6 +124,8 @@ class Page(HTMLParser):
             node = node.parent
         if node.parent:
             self.at, self.links = node.parent, 0
+            if node is self.head:
+                self.head = None
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
@@ -120,7 +151,7 @@ def _weigh(page: Page) -> None:
 
 
 def _texts(block: Block, out: list[list[str]], keep: dict[Block, float]) -> None:
-    """Append the text of each block below ``block``; beside the path to the core, only dense enough ones."""
+    """Append the text of each block below ``block``; beside the path to the core, lists of links only if dense enough."""
     stack: list[tuple[Block, Iterator]] = [(block, iter(block.parts))]
     out.append([])
     while stack:
@@ -128,7 +159,7 @@ def _texts(block: Block, out: list[list[str]], keep: dict[Block, float]) -> None
         for part in parts:
             if isinstance(part, str):
                 out[-1].append(part)
-            elif not part.skipped and (node not in keep or part in keep or part.density >= keep[node]):
+            elif not part.skipped and (node not in keep or part in keep or 2 * part.link_chars <= part.chars or part.density >= keep[node]):
                 out.append([])
                 stack.append((part, iter(part.parts)))
                 break

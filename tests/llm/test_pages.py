@@ -17,6 +17,20 @@ def test_article_without_what_surrounds_it(spark):
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_titles_and_short_parts_beside_the_text_stay():
+    body, text = f"<p>{WORDS * 5}</p>" * 4, "\n".join([(WORDS * 5).strip()] * 4)
+    read = lambda inner: html_text.main_text(f"<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav>{inner}</body></html>")
+    assert read(f"<div><h1>Roses</h1><div class=by>By Ann</div><div>{body}</div></div>") == f"Roses\nBy Ann\n{text}"
+    assert read(f"<section>{body}</section><section><p>The end.</p></section>") == f"{text}\nThe end."
+    assert read(f"<div><header><h1>Roses</h1></header>{body}</div>") == f"Roses\n{text}"
+    assert read(f"<header><h1>Our site</h1></header><div>{body}</div>") == text
+    assert read(f'<div><header class="site-nav"><h1>Menu</h1></header>{body}</div>') == text
+    assert read(f'<div>{body}<p class="share-price">Up</p><p class="related-work">Down</p></div>') == f"{text}\nUp\nDown"
+    assert read(f'<div>{body}</div><div class="main left-sidebar">Aside</div><div id="related-posts">More</div><ul><li><a href=/a>Other pages</a></ul>') == text
+    assert html_text.main_text(f"<html><head><title>T<body><div>{body}</div>") == text
+    assert html_text.main_text(f"<title>T<meta charset=utf-8><div>{body}</div>") == text
+
+
 def test_urls_rules_and_hosts(spark):
     good, bad = f"<p>{WORDS}</p>", "<p>" + " ".join(w + "###" for w in WORDS.split()) + "</p>"
     rows = [(1, "http://WWW.Example.com/en/a?x=/fr/", good), (2, "https://a.example.com/en/#t", good), (3, "http://b.com", good), (4, "http://x.net/es/1", good), (5, None, None), (6, "no url", good)]
