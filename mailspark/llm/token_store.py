@@ -38,10 +38,10 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def compress(ids: np.ndarray, least: int = 16, rounds: int = 3) -> Grammar:
-    """Re-Pair in rounds: each takes every pair at least a sixteenth as frequent as the most frequent one."""
+def compress(ids: np.ndarray, least: int = 16) -> Grammar:
+    """Re-Pair in rounds, until no pair occurs ``least`` times: each takes every pair at least a sixteenth as frequent as the most frequent one."""
     symbols, pairs, spans = ids.astype(np.int64), [np.empty((0, 2), np.int64)], np.empty(0, np.int64)
-    for _ in range(rounds):
+    while True:
         keys = symbols[:-1] << 32 | symbols[1:]
         known, counts = np.unique(keys, return_counts=True)
         if not len(counts) or counts.max() < least:
