@@ -60,3 +60,5 @@ def test_grammar_expands_to_the_ids_from_any_place(ids):
         assert token_store.expand(grammar, start, stop).tolist() == ids[start:stop]
     if len(ids) > 100:
         assert len(grammar.symbols) < len(ids) / 2
+        pairs = np.stack([grammar.symbols[:-1], grammar.symbols[1:]])
+        assert np.unique(pairs, axis=1, return_counts=True)[1].max(initial=0) < 16
