@@ -114,3 +114,22 @@ def test_custom_syslog_name(spark):
                                "seq bigint, file string, value string")
     assert maillog.mail_events(df, AS_OF).count() == 0
     assert maillog.mail_events(df, AS_OF, syslog_name="mta2").collect()[0]["kind"] == "connect"
+
+
+def test_days_and_blanks_of_traditional_lines(spark):
+    rest = "mx1 postfix/smtpd[9]: connect from h[192.0.2.1]  twice"
+    df = spark.createDataFrame([(i, f"{day} {rest}") for i, day in enumerate(["Jan  5 10:00:01", "Jan 15 10:00:01", "Jan   5   10:00:01"])], "seq bigint, value string")
+    got = [(r.ts.day, r.host, r.rest) for r in maillog.dated_lines(df, AS_OF).orderBy("seq").collect()]
+    assert got == [(day, "mx1", rest[4:]) for day in (5, 15, 5)]
+
+
+def test_every_step_of_the_parser_can_be_compiled(spark):
+    """The JVM interprets methods of 8,000 bytes and more, several times slower."""
+    df = spark.createDataFrame([(1, LINES[0][1])], "seq bigint, value string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = maillog.mail_events(df, AS_OF)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    assert 0 < max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
