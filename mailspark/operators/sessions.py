@@ -24,7 +24,7 @@ def _seconds(start, end):
 def smtpd_sessions(ev: DataFrame) -> DataFrame:
     """One row per smtpd disconnect that closes a session, with its duration."""
     e = ev.where((F.col("service") == "smtpd") & F.col("kind").isin("connect", "disconnect"))
-    w = Window.partitionBy("host", "pid").orderBy("seq")
+    w = Window.partitionBy("pid", "host").orderBy("seq")
     e = e.select(
         "seq", "host", "pid", "ts", "day", "kind", "client",
         F.lag("kind").over(w).alias("_pk"), F.lag("ts").over(w).alias("_pts"),
@@ -41,7 +41,7 @@ def smtpd_sessions(ev: DataFrame) -> DataFrame:
 def postscreen_sessions(ev: DataFrame) -> DataFrame:
     """One row per postscreen close (DISCONNECT, HANGUP, PASS NEW/OLD) after a CONNECT."""
     e = ev.where((F.col("kind") == "postscreen") & F.col("action").isin("CONNECT", *POSTSCREEN_CLOSERS))
-    w = Window.partitionBy("host", "ip", "port").orderBy("seq")
+    w = Window.partitionBy("ip", "port", "host").orderBy("seq")
     e = e.select(
         "seq", "host", "ip", "port", "ts", "day", "action",
         F.lag("action").over(w).alias("_pa"), F.lag("ts").over(w).alias("_pts"),
@@ -123,7 +123,7 @@ def postscreen_actions(ev: DataFrame) -> DataFrame:
     ``PSC_CLIENT_ADDR_PORT...;`` detail keep it in the action.
     """
     p = ev.where(F.col("kind") == "postscreen")
-    w = Window.partitionBy("host", "ip", "port").orderBy("seq")
+    w = Window.partitionBy("ip", "port", "host").orderBy("seq")
     tracked = F.col("action").isin("CONNECT", *POSTSCREEN_CLOSERS)
     prev_open = F.last(F.when(tracked, F.col("action")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)

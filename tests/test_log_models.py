@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailspark.functions.hosts import fold_domain, host_sort_key, resolve_host
-from mailspark.operators import lifecycle, sessions, traffic
+from mailspark.operators import analytics, lifecycle, sessions, traffic
 from mailspark.plans import logs
 from tests.conftest import data_dir
 
@@ -112,3 +112,9 @@ def test_fold_domain_and_sort_key(spark):
     keys = spark.createDataFrame([("b.example",), ("10.0.0.1",), ("9.0.0.1",), ("2001:db8::1",)], "t string")
     order = [r.t for r in keys.orderBy(host_sort_key(F.col("t"))).collect()]
     assert order == ["b.example", "9.0.0.1", "10.0.0.1", "2001:db8::1"]
+
+
+def test_messages_are_sorted_by_queue_id_before_host(spark):
+    ev = spark.createDataFrame([], "seq bigint, host string, qid string, kind string, action string, service string, client string, sender string, size bigint, relay string")
+    plan = lifecycle.message_lifecycle(ev)._jdf.queryExecution().sparkPlan().toString()
+    assert "[qid#" in plan and "windowspecdefinition(host#" not in plan
