@@ -119,7 +119,9 @@ def summary_report(sections: list[tuple[str, DataFrame, list[str], list[str]]])
         # Numbers in a key, such as ranks, sort by value.
         numbers = [c for c in keys if dict(df.dtypes)[c] in ("bigint", "int")]
         place = F.concat_ws(" ", *[F.lpad(F.col(c).cast("string"), 20, "0") if c in numbers else F.col(c).cast("string") for c in keys])
-        part = df.select(
+        # Dealt by key: this drops the report's own order, and the sort below samples these rows instead of computing the report twice.
+        dealt = df.repartition(*keys) if keys else df
+        part = dealt.select(
             F.lit(i + 1).alias("section_no"), F.lit(title).alias("section"),
             key.alias("key"), place.alias("place"), F.explode(F.array(*cells)).alias("_c"),
         ).select("section_no", "section", "key", "place", "_c.measure", "_c.value")

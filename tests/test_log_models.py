@@ -118,3 +118,10 @@ def test_messages_are_sorted_by_queue_id_before_host(spark):
     ev = spark.createDataFrame([], "seq bigint, host string, qid string, kind string, action string, service string, client string, sender string, size bigint, relay string")
     plan = lifecycle.message_lifecycle(ev)._jdf.queryExecution().sparkPlan().toString()
     assert "[qid#" in plan and "windowspecdefinition(host#" not in plan
+
+
+def test_summary_report_sorts_only_once(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 10)], "name string, n bigint").orderBy("n")
+    report = analytics.summary_report([("Names", df, ["name"], ["n"]), ("Again", df, ["name"], ["n"])])
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Sort [") == 1
+    assert [(r.section_no, r.key, r.value) for r in report.collect()] == [(1, "a", "10"), (1, "b", "2"), (2, "a", "10"), (2, "b", "2")]
