@@ -10,11 +10,14 @@ document can be read without expanding the others.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 from typing import NamedTuple
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from mailspark.llm.bpe import byte_symbols
 from mailspark.llm.flat import ranges, utf8
 from mailspark.session import checkpoint_dir
 
@@ -31,6 +36,12 @@ BLOCK_IDS = 1 << 20
 FIRST_SYMBOL = 1 << 20  # new symbols are numbered from here, above any vocabulary's ids
 BLOCK = "part int, before long, doc_ids array<long>, lengths array<int>, pairs array<int>, spans array<int>, symbols array<int>"
 
+# Words of Latin, Greek and Cyrillic script after at most one space. An apostrophe may begin a word of its own.
+EASY = re.compile(" ?[!-&(-~\xa1-\u052f]+").fullmatch
+BREAK, BLANK = 0, 1
+KINDS = np.array([BREAK if i == 10 else BLANK if i == 32 else {"L": 2, "N": 3}.get(category(chr(i))[0], 4) for i in range(0x530)])
+SYMBOLS = np.array([ord(s) for s in byte_symbols()], np.uint16)  # of each byte in byte-level vocabularies
+
 
 class Grammar(NamedTuple):
     pairs: np.ndarray  # left and right part of each new symbol
@@ -41,28 +52,38 @@ class Grammar(NamedTuple):
 def compress(ids: np.ndarray, least: int = 16) -> Grammar:
     """Re-Pair in rounds, until no pair occurs ``least`` times: each takes every pair at least a sixteenth as frequent as the most frequent one."""
     symbols, pairs, spans = ids.astype(np.int64), [np.empty((0, 2), np.int64)], np.empty(0, np.int64)
+    slot = lambda k: (k * np.int64(0x1E3779B97F4A7C15) >> 40) & 0x3FFFFF
+    table = np.full(1 << 22, -1, np.int32)
+    # Where a pair may be frequent. Old pairs only get rarer, so a rare one is not counted again.
+    live = np.arange(len(symbols) - 1)
     while True:
-        keys = symbols[:-1] << 32 | symbols[1:]
+        keys = symbols[live] << 32 | symbols[live + 1]
         known, counts = np.unique(keys, return_counts=True)
         if not len(counts) or counts.max() < least:
             break
-        chosen = known[counts >= max(least, counts.max() // 16)]
-        slot = lambda k: (k * np.int64(0x1E3779B97F4A7C15) >> 40) & 0x3FFFFF
-        table = np.full(1 << 22, -1, np.int32)
-        table[slot(chosen)] = np.arange(len(chosen))  # of pairs in one slot, the others wait for a later round
+        known, counts = known[counts >= least], counts[counts >= least]
+        order = np.argsort(counts >= counts.max() // 16, kind="stable")
+        known, first = known[order], np.count_nonzero(counts < counts.max() // 16)
+        slots = slot(known)
+        table[slots] = np.arange(len(known))  # of pairs in one slot, the others wait for a later round
         at = table[slot(keys)]
-        hit = np.flatnonzero((at >= 0) & (chosen[at] == keys))
+        table[slots] = -1
+        hit = np.flatnonzero((at >= first) & (known[at] == keys))
+        maybe, at, hit = live[at >= 0], at[hit], live[hit]
         # Of overlapping pairs, the first, third, ... are replaced.
         new_run = np.append(True, np.diff(hit) > 1)
         run = np.maximum.accumulate(np.where(new_run, np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
-        used, rank = np.unique(at[hit], return_inverse=True)
-        pair = np.stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF], axis=1)
+        odd = (np.arange(len(hit)) - run) % 2 == 0
+        hit = hit[odd]
+        used, rank = np.unique(at[odd], return_inverse=True)
+        pair = np.stack([known[used] >> 32, known[used] & 0xFFFFFFFF], axis=1)
         span = np.where(pair < FIRST_SYMBOL, 1, np.append(spans, 1)[np.maximum(pair - FIRST_SYMBOL, -1)]).sum(1)
         symbols[hit] = FIRST_SYMBOL + len(spans) + rank
-        kept = np.ones(len(symbols), bool)
+        kept, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         kept[hit + 1] = False
+        again[maybe] = again[hit] = again[np.maximum(hit - 1, 0)] = True
         symbols, spans = symbols[kept], np.append(spans, span)
+        live = np.flatnonzero(again[kept][:-1])
         pairs.append(pair)
     return Grammar(np.concatenate(pairs).reshape(-1).astype(np.int32), spans.astype(np.int32), symbols.astype(np.int32))
 
@@ -106,55 +127,87 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        # The same model, for words that are parted and written in byte symbols already.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(chr(SYMBOLS[10]))
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.model.get_vocab().items():
+            self.widths[i] = len(token)
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.joined: set[int] = set()
-        self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        # A piece that is asked for the first time gets the next number; ``None`` closes a text.
+        self.numbers: defaultdict[str | None, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ids = np.array([END, self.line], np.int32)
+        self.starts = np.array([self.numbers[piece] for piece in (None, "\n")])
+        self.lengths, self.joined = np.ones(2, np.int64), np.zeros(2, bool)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in one call, as lines: a line break is an id of its own."""
-        line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        plain = [i for i, p in enumerate(pieces) if p != "\n" and self._apart(p)]
-        text = "".join(pieces[i] + "\n" for i in plain)
-        ids = np.array([*self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, line], np.int32)
-        ends = np.flatnonzero(ids == line)[:-1]
-        # Without a place of its own, a piece is the line break that closes ``ids``.
-        starts, lengths = np.full(len(pieces), len(ids) - 1), np.ones(len(pieces), np.int64)
-        lengths[plain] = np.diff(ends, prepend=-1) - 1
-        starts[plain] = ends - lengths[plain]
-        self.starts, self.lengths = np.append(self.starts, starts + len(self.ids)), np.append(self.lengths, lengths)
-        self.ids = np.append(self.ids, ids)
+        """Encode new pieces as lines, easy ones apart from the others."""
+        easy = np.fromiter((EASY(p) is not None for p in pieces), bool, len(pieces))
+        if any(s in "\n".join(pieces) for s in self.special):
+            easy &= [not any(s in p for s in self.special) for p in pieces]
+        apart = easy | np.fromiter((e or self._apart(p) for p, e in zip(pieces, easy, strict=True)), bool, len(pieces))
+        starts, lengths = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
+        for chosen, encode in ((np.flatnonzero(easy), self._easy_lines), (np.flatnonzero(apart & ~easy), self._lines)):
+            if len(chosen):
+                ids, lengths[chosen] = encode("".join([pieces[i] + "\n" for i in chosen]))
+                starts[chosen] = len(self.ids) + np.cumsum(lengths[chosen]) - lengths[chosen]
+                self.ids = np.append(self.ids, ids)
+        self.starts, self.lengths, self.joined = np.append(self.starts, starts), np.append(self.lengths, lengths), np.append(self.joined, ~apart)
+
+    def _lines(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all lines without their line breaks, which are ids of their own, and each line's number of ids."""
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        breaks = ids == self.line
+        return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+
+    def _easy_lines(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """``_lines`` for words of ``EASY``, which end where letters, numbers and other characters meet."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds = KINDS[points]
+        ends = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[:-1] > BLANK) & (kinds[1:] > BREAK)) + 1
+        words = np.insert(points, ends, 10).tobytes().decode("utf-32-le").encode()
+        words = SYMBOLS[np.frombuffer(words, np.uint8)].tobytes().decode("utf-16-le")
+        ids = np.array(self.model.encode_batch_fast([words], add_special_tokens=False)[0].ids, np.int32)
+        # The ids of a line are those that fill its bytes.
+        breaks = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10)
+        stops = np.searchsorted(np.cumsum(self.widths[ids]), breaks - np.arange(len(breaks))) + 1
+        return ids, np.diff(stops, prepend=0)
 
     @staticmethod
     def _apart(piece: str) -> bool:
         body = piece[1:] if piece[:1] == " " else piece
-        return piece == "\n" or bool(body) and not body[0].isspace() and not body[-1].isspace() and "\n" not in body
+        return bool(body) and not body[0].isspace() and not body[-1].isspace() and "\n" not in body
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text closed by the end id, and each text's number of ids."""
         if len(self.numbers) > 800_000:
             self.forget()
-        numbers, known, found = self.numbers, len(self.numbers), []
+        found, counts, known = [], [], len(self.numbers)
         for text in texts:
             pieces = [text] if "\0" in text else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
             pieces = pieces[not pieces[0] : len(pieces) - (len(pieces) > 1 and not pieces[-1])]
-            found.append([numbers.setdefault(p, len(numbers)) for p in pieces])
-        new = list(islice(numbers, known, None))
+            found += pieces
+            found.append(None)
+            counts.append(len(pieces) + 1)
+        places = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
+        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
             self._learn(new)
-        self.joined.update(known + i for i, p in enumerate(new) if not self._apart(p))
-        out, sizes = [], []
-        for text, places in zip(texts, found, strict=True):
-            if self.joined.isdisjoint(places):
-                at = np.array(places, np.int64)
-                ids = _gather(self.ids, self.starts[at], self.lengths[at])
-            else:
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-            out += [ids, np.array([END], np.int32)]
-            sizes.append(len(ids) + 1)
-        return np.concatenate(out), np.array(sizes)
+        lengths, first = self.lengths[places], np.cumsum(counts) - counts
+        ids, sizes = _gather(self.ids, self.starts[places], lengths), np.add.reduceat(lengths, first)
+        whole = np.flatnonzero(np.logical_or.reduceat(self.joined[places], first))
+        if len(whole):
+            parts = np.split(ids, np.cumsum(sizes)[:-1])
+            for i in whole:
+                parts[i] = np.array([*self.tokenizer.encode(texts[i], add_special_tokens=False).ids, END], np.int32)
+                sizes[i] = len(parts[i])
+            ids = np.concatenate(parts)
+        return ids, sizes
 
 
 @lru_cache(maxsize=4)

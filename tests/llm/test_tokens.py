@@ -46,6 +46,24 @@ def test_store_gives_back_every_document(spark, docs):
         start += len(ids)
 
 
+def test_words_are_parted_where_the_library_parts_them():
+    path = vocabulary("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), token_store.Encoder(path)
+    marks = ["it's 'tis a'b we'll", "x<|endoftext|>y <|endoftext|>", "a1b2,,c 3d! é½²٣", "Ελλάδα, Москва12."]
+    texts = marks + [f"a{c}b 1{c}2 .{c}, {c}a {c}1 {c}. {c}" for c in map(chr, range(1, 0x600))]
+    ids, sizes = encoder.encode(texts)
+    want = [[*library.encode(t, add_special_tokens=False).ids, token_store.END] for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
+def test_plain_words_go_straight_to_the_merges():
+    path = vocabulary("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), token_store.Encoder(path)
+    encoder.tokenizer = None  # parts words by a slow pattern
+    text = "Plain words, 12 of them.\nGrüße!"
+    assert encoder.encode([text])[0].tolist() == [*library.encode(text, add_special_tokens=False).ids, token_store.END]
+
+
 def test_empty_table_gives_an_empty_store(spark, docs):
     store = os.path.join(tempfile.mkdtemp(), "store")
     token_store.write(docs([]), store, vocabulary("byte_bpe_50k.json"))
