@@ -9,15 +9,13 @@ document can be read without expanding the others.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
-from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from mailspark.llm.bpe import byte_symbols
-from mailspark.llm.flat import ranges, utf8
+from mailspark.llm.flat import gather, ranges, utf8
 from mailspark.session import checkpoint_dir
 
 END = 0
@@ -36,10 +35,8 @@ BLOCK_IDS = 1 << 20
 FIRST_SYMBOL = 1 << 20  # new symbols are numbered from here, above any vocabulary's ids
 BLOCK = "part int, before long, doc_ids array<long>, lengths array<int>, pairs array<int>, spans array<int>, symbols array<int>"
 
-# Words of Latin, Greek and Cyrillic script after at most one space. An apostrophe may begin a word of its own.
-EASY = re.compile(" ?[!-&(-~\xa1-\u052f]+").fullmatch
-BREAK, BLANK = 0, 1
-KINDS = np.array([BREAK if i == 10 else BLANK if i == 32 else {"L": 2, "N": 3}.get(category(chr(i))[0], 4) for i in range(0x530)])
+STOP = "\ud800"  # closes a text; no text can hold it
+CLOSE, GAP, BLANK, LETTER, NUMBER, OTHER, UNKNOWN = range(7)  # kinds of characters, white space first
 SYMBOLS = np.array([ord(s) for s in byte_symbols()], np.uint16)  # of each byte in byte-level vocabularies
 
 
@@ -51,47 +48,47 @@ class Grammar(NamedTuple):
 
 def compress(ids: np.ndarray, least: int = 16) -> Grammar:
     """Re-Pair in rounds, until no pair occurs ``least`` times: each takes every pair at least a sixteenth as frequent as the most frequent one."""
-    symbols, pairs, spans = ids.astype(np.int64), [np.empty((0, 2), np.int64)], np.empty(0, np.int64)
-    slot = lambda k: (k * np.int64(0x1E3779B97F4A7C15) >> 40) & 0x3FFFFF
-    table = np.full(1 << 22, -1, np.int32)
+    symbols, pairs, spans = ids.astype("<i4"), [np.empty((0, 2), np.int32)], np.empty(0, np.int32)
+    slot = lambda k: (k * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
+    table = np.full(1 << 20, -1, np.int32)
     # Where a pair may be frequent. Old pairs only get rarer, so a rare one is not counted again.
     live = np.arange(len(symbols) - 1)
-    while True:
-        keys = symbols[live] << 32 | symbols[live + 1]
-        known, counts = np.unique(keys, return_counts=True)
-        if not len(counts) or counts.max() < least:
+    while len(live) >= least:
+        # A symbol and the one after it, read as one number.
+        keys = np.ndarray(len(symbols) - 1, "<u8", symbols, strides=(4,))[live]
+        ranked = np.sort(keys)
+        often = ranked[least - 1 :][ranked[least - 1 :] == ranked[: len(ranked) - least + 1]]
+        if not len(often):
             break
-        known, counts = known[counts >= least], counts[counts >= least]
+        edges = np.flatnonzero(np.append(True, often[1:] != often[:-1]))
+        known, counts = often[edges], np.diff(edges, append=len(often)) + least - 1
         order = np.argsort(counts >= counts.max() // 16, kind="stable")
         known, first = known[order], np.count_nonzero(counts < counts.max() // 16)
         slots = slot(known)
         table[slots] = np.arange(len(known))  # of pairs in one slot, the others wait for a later round
         at = table[slot(keys)]
         table[slots] = -1
-        hit = np.flatnonzero((at >= first) & (known[at] == keys))
-        maybe, at, hit = live[at >= 0], at[hit], live[hit]
+        again = np.zeros(len(symbols), bool)
+        again[live] = at >= 0
+        hit = np.flatnonzero(at >= first)
+        hit = hit[known[at[hit]] == keys[hit]]
+        at, hit = at[hit], live[hit]
         # Of overlapping pairs, the first, third, ... are replaced.
-        new_run = np.append(True, np.diff(hit) > 1)
-        run = np.maximum.accumulate(np.where(new_run, np.arange(len(hit)), 0))
-        odd = (np.arange(len(hit)) - run) % 2 == 0
-        hit = hit[odd]
-        used, rank = np.unique(at[odd], return_inverse=True)
-        pair = np.stack([known[used] >> 32, known[used] & 0xFFFFFFFF], axis=1)
+        run = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) > 1, hit, 0))
+        odd = (hit - run) % 2 == 0
+        at, hit = at[odd], hit[odd]
+        used = np.zeros(len(known), bool)
+        used[at] = True
+        pair = known[used].view("<i4").reshape(-1, 2)
         span = np.where(pair < FIRST_SYMBOL, 1, np.append(spans, 1)[np.maximum(pair - FIRST_SYMBOL, -1)]).sum(1)
-        symbols[hit] = FIRST_SYMBOL + len(spans) + rank
-        kept, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
+        symbols[hit] = (FIRST_SYMBOL + len(spans) - 1 + np.cumsum(used))[at]
+        again[hit] = again[np.maximum(hit - 1, 0)] = True
+        kept = np.ones(len(symbols), bool)
         kept[hit + 1] = False
-        again[maybe] = again[hit] = again[np.maximum(hit - 1, 0)] = True
         symbols, spans = symbols[kept], np.append(spans, span)
         live = np.flatnonzero(again[kept][:-1])
         pairs.append(pair)
-    return Grammar(np.concatenate(pairs).reshape(-1).astype(np.int32), spans.astype(np.int32), symbols.astype(np.int32))
-
-
-def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The stretches of ``flat`` that begin at ``starts``, one after the other."""
-    ends = np.cumsum(lengths)
-    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+    return Grammar(np.concatenate(pairs).reshape(-1), spans.astype(np.int32), symbols)
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -105,22 +102,26 @@ def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndar
     if start >= stop:
         return np.empty(0, np.int32)
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    ids, begin = grammar.symbols[lo:hi], int(ends[lo] - lengths[lo])
-    pairs = grammar.pairs.reshape(-1, 2)
-    while (new := ids >= FIRST_SYMBOL).any():
-        wide = np.repeat(ids, 1 + new)
-        at = np.flatnonzero(new) + np.arange(new.sum())
-        wide[at], wide[at + 1] = pairs[ids[new] - FIRST_SYMBOL].T
-        ids = wide
+    # What the new symbols stand for, one after the other.
+    pairs, parts = grammar.pairs.reshape(-1, 2), np.arange(FIRST_SYMBOL, FIRST_SYMBOL + len(grammar.spans), dtype=np.int32)
+    while (wide := parts >= FIRST_SYMBOL).any():
+        at = np.flatnonzero(wide) + np.arange(wide.sum())
+        left, right = pairs[parts[wide] - FIRST_SYMBOL].T
+        parts = np.repeat(parts, 1 + wide)
+        parts[at], parts[at + 1] = left, right
+    begin, new, lengths = int(ends[lo] - lengths[lo]), grammar.symbols[lo:hi][new[lo:hi]] - FIRST_SYMBOL, lengths[lo:hi]
+    ids = np.repeat(grammar.symbols[lo:hi], lengths)
+    at = np.flatnonzero(ids >= FIRST_SYMBOL)
+    ids[at] = gather(parts, (np.cumsum(grammar.spans) - grammar.spans)[new], grammar.spans[new])
     return ids[start - begin : stop - begin]
 
 
 class Encoder:
     """The ``tokenizers`` library with a memory for words.
 
-    Byte-level vocabularies never join text across a single space or line break, so
-    each such piece is encoded once. A text in which white space meets white space is
-    encoded as a whole, since there the split depends on what follows.
+    Byte-level vocabularies part a text by the kinds of its characters: words are runs of
+    letters, of numbers or of other characters, each with a space before it, and white space.
+    That is done here for many texts at once; each new word then goes to the library's merges.
     """
 
     def __init__(self, path: str):
@@ -128,80 +129,86 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.part = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
+        self.kinds[[ord(STOP), ord(" ")]] = CLOSE, BLANK
         # The same model, for words that are parted and written in byte symbols already.
-        self.model = Tokenizer(self.tokenizer.model)
-        self.model.pre_tokenizer = CharDelimiterSplit(chr(SYMBOLS[10]))
+        spec = json.loads(self.tokenizer.to_str())["model"]
+        merges = [tuple(pair) for pair in spec["merges"]]
+        # It seldom meets a word twice, so the library's own cache would only cost time.
+        self.model = Tokenizer(BPE(spec["vocab"], merges, cache_capacity=0, ignore_merges=spec["ignore_merges"]))
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
         self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.model.get_vocab().items():
             self.widths[i] = len(token)
         self.forget()
 
     def forget(self) -> None:
-        # A piece that is asked for the first time gets the next number; ``None`` closes a text.
-        self.numbers: defaultdict[str | None, int] = defaultdict()
+        # A word that is asked for the first time gets the next number.
+        self.numbers: defaultdict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
-        self.ids = np.array([END, self.line], np.int32)
-        self.starts = np.array([self.numbers[piece] for piece in (None, "\n")])
-        self.lengths, self.joined = np.ones(2, np.int64), np.zeros(2, bool)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces as lines, easy ones apart from the others."""
-        easy = np.fromiter((EASY(p) is not None for p in pieces), bool, len(pieces))
-        if any(s in "\n".join(pieces) for s in self.special):
-            easy &= [not any(s in p for s in self.special) for p in pieces]
-        apart = easy | np.fromiter((e or self._apart(p) for p, e in zip(pieces, easy, strict=True)), bool, len(pieces))
-        starts, lengths = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
-        for chosen, encode in ((np.flatnonzero(easy), self._easy_lines), (np.flatnonzero(apart & ~easy), self._lines)):
-            if len(chosen):
-                ids, lengths[chosen] = encode("".join([pieces[i] + "\n" for i in chosen]))
-                starts[chosen] = len(self.ids) + np.cumsum(lengths[chosen]) - lengths[chosen]
-                self.ids = np.append(self.ids, ids)
-        self.starts, self.lengths, self.joined = np.append(self.starts, starts), np.append(self.lengths, lengths), np.append(self.joined, ~apart)
-
-    def _lines(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all lines without their line breaks, which are ids of their own, and each line's number of ids."""
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-        breaks = ids == self.line
-        return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
-
-    def _easy_lines(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """``_lines`` for words of ``EASY``, which end where letters, numbers and other characters meet."""
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        kinds = KINDS[points]
-        ends = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[:-1] > BLANK) & (kinds[1:] > BREAK)) + 1
-        words = np.insert(points, ends, 10).tobytes().decode("utf-32-le").encode()
-        words = SYMBOLS[np.frombuffer(words, np.uint8)].tobytes().decode("utf-16-le")
-        ids = np.array(self.model.encode_batch_fast([words], add_special_tokens=False)[0].ids, np.int32)
-        # The ids of a line are those that fill its bytes.
-        breaks = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10)
-        stops = np.searchsorted(np.cumsum(self.widths[ids]), breaks - np.arange(len(breaks))) + 1
-        return ids, np.diff(stops, prepend=0)
-
-    @staticmethod
-    def _apart(piece: str) -> bool:
-        body = piece[1:] if piece[:1] == " " else piece
-        return bool(body) and not body[0].isspace() and not body[-1].isspace() and "\n" not in body
+        self.ids, self.starts, self.lengths = np.array([END], np.int32), np.array([self.numbers[STOP.encode("utf-8", "surrogatepass")]]), np.ones(1, np.int64)
+
+    def _kind(self, character: str) -> int:
+        """What the library takes a character for: it joins those of its kind."""
+        return next((kind for kind, like in ((LETTER, "a"), (NUMBER, "1"), (OTHER, ".")) if len(self.part(like + character)) == 1), GAP)
+
+    def _words(self, text: str) -> pa.Array:
+        """The words of texts that each end in ``STOP``, which is a word of its own."""
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds = self.kinds[points]
+        if kinds.max() == UNKNOWN:
+            for point in np.unique(points[kinds == UNKNOWN]):
+                self.kinds[point] = self._kind(chr(point))
+            kinds = self.kinds[points]
+        first = np.ones(len(points), bool)
+        np.not_equal(kinds[1:], kinds[:-1], out=first[1:])
+        first[1:] &= kinds[:-1] != BLANK
+        # Of white space before a word, the last character stands apart from the others.
+        white = kinds <= BLANK
+        inner = np.flatnonzero(white[1:] & white[:-1]) + 1
+        first[inner] = ~white.take(inner + 1, mode="clip")
+        stops = np.flatnonzero(kinds == CLOSE)
+        first[stops] = first[stops[:-1] + 1] = True
+        # An apostrophe that begins a word takes one of these endings and no more.
+        marks = np.flatnonzero(points == ord("'"))
+        marks = marks[first[marks]]
+        one, two = points[marks + 1], points.take(marks + 2, mode="clip")
+        for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+            at = marks[(one == ord(ending[0])) & ((len(ending) == 1) | (two == ord(ending[-1])))]
+            first[at + 1], first[at + 1 + len(ending)] = False, True
+        data = text.encode("utf-8", "surrogatepass")
+        begins = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[first]
+        offsets = np.append(begins, len(data)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words and keep their ids."""
+        data, offsets = utf8(words)
+        symbols = np.insert(SYMBOLS[data[offsets[0] : offsets[-1]]], offsets[1:-1] - offsets[0], ord(" "))
+        ids = np.array(self.model.encode_batch_fast([symbols.tobytes().decode("utf-16-le")], add_special_tokens=False)[0].ids, np.int32)
+        # The ids of a word are those that fill its bytes.
+        stops = np.searchsorted(np.cumsum(self.widths[ids]), offsets[1:] - offsets[0]) + 1
+        lengths = np.diff(stops, prepend=0)
+        self.starts, self.lengths = np.append(self.starts, len(self.ids) + stops - lengths), np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text closed by the end id, and each text's number of ids."""
-        if len(self.numbers) > 800_000:
+        if len(self.numbers) > 1_600_000:
             self.forget()
-        found, counts, known = [], [], len(self.numbers)
-        for text in texts:
-            pieces = [text] if "\0" in text else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            pieces = pieces[not pieces[0] : len(pieces) - (len(pieces) > 1 and not pieces[-1])]
-            found += pieces
-            found.append(None)
-            counts.append(len(pieces) + 1)
-        places = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
-        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
-        if new:
-            self._learn(new)
-        lengths, first = self.lengths[places], np.cumsum(counts) - counts
-        ids, sizes = _gather(self.ids, self.starts[places], lengths), np.add.reduceat(lengths, first)
-        whole = np.flatnonzero(np.logical_or.reduceat(self.joined[places], first))
-        if len(whole):
+        joined, whole = STOP.join([*texts, ""]), []
+        if any(s in joined for s in self.special):
+            whole = [i for i, text in enumerate(texts) if any(s in text for s in self.special)]
+            joined = STOP.join([*("" if any(s in text for s in self.special) else text for text in texts), ""])
+        words, known = self._words(joined).dictionary_encode(), len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words.dictionary.to_numpy(zero_copy_only=False).tolist()), np.int64, len(words.dictionary))
+        if len(self.numbers) > known:
+            self._learn(words.dictionary.filter(pa.array(numbers >= known)))
+        places = numbers[words.indices.to_numpy()]
+        lengths = self.lengths[places]
+        ids, sizes = gather(self.ids, self.starts[places], lengths), np.diff(np.cumsum(lengths)[places == 0], prepend=0)
+        if whole:
             parts = np.split(ids, np.cumsum(sizes)[:-1])
             for i in whole:
                 parts[i] = np.array([*self.tokenizer.encode(texts[i], add_special_tokens=False).ids, END], np.int32)

@@ -64,6 +64,19 @@ def test_plain_words_go_straight_to_the_merges():
     assert encoder.encode([text])[0].tolist() == [*library.encode(text, add_special_tokens=False).ids, token_store.END]
 
 
+def test_all_scripts_and_white_space_go_straight_to_the_merges():
+    path = vocabulary("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), token_store.Encoder(path)
+    encoder.tokenizer = None  # parts words by a slow pattern
+    draw = random.Random(9)
+    # Made-up texts of characters on which the parting depends.
+    pieces = [*"''''    \n\t\r\xa0\u2003\u3000\x85\x1c\0strevmldSLaé1½٣.,!日本語한क्ष\u0301😀👍🏽\U0010ffff", "'s", "'re", "'ll", " '", "it's", "  ", "\n\n", " \n "]
+    texts = ["", "'", " ", "'l", "x'", "s", *("".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(20_000))]
+    ids, sizes = encoder.encode(texts)
+    want = [[*e.ids, token_store.END] for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_empty_table_gives_an_empty_store(spark, docs):
     store = os.path.join(tempfile.mkdtemp(), "store")
     token_store.write(docs([]), store, vocabulary("byte_bpe_50k.json"))
