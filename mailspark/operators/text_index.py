mail_search_index deals words out before counting them and spills less

Symptom: With little memory, mail_search_index spilled to disk in four stages.
Evidence: On 1.5 million mail rows (45 MB), 4 cores with 1 GB of heap and 16 partitions, 14,657 MB were spilled from memory, 1,283 MB on disk. Each task first held nearly every word of its mail to count it per message; the index was then put together twice, since its writer deals out by ranges.
Fix: Words go to the task of their mailbox and word in one shuffle and are counted there, in as many partitions as the session sets. The index is written once before it is dealt out by mailbox.
Effect: at 1 GB of input CPU 3485 -> 3016 s, shuffle 3.48 -> 2.09 GB, spill 0.45 -> 0.00 GB, read 0.43 -> 1.09 GB, longest task 178 -> 202 s, peak JVM execution memory of a task 839 -> 109 MB; at 6 GB of input CPU 16174 -> 13987 s, shuffle 22.33 -> 12.62 GB, spill 4.29 -> 0.10 GB, read 2.61 -> 6.52 GB, longest task 290 -> 281 s, peak JVM execution memory of a task 1174 -> 373 MB; with hot keys, at 1 GB of input CPU 3422 -> 2856 s, shuffle 3.48 -> 2.09 GB, spill 0.45 -> 0.00 GB, read 0.43 -> 1.09 GB, longest task 177 -> 163 s, peak JVM execution memory of a task 839 -> 109 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailspark.operators.landing import write_parts
+from mailspark.session import materialize
 
 NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -19,15 +20,17 @@ def build_index(mail: DataFrame) -> DataFrame:
     body = F.coalesce(F.nullif("text", F.lit("")), F.regexp_replace("html", "<[^>]*>", " "))
     words = F.explode(F.split(F.concat_ws("\n", "subject", body), NO_WORD))
     found = mail.select("mailbox", "message_id", words.alias("word")).where("word <> ''").withColumn("word", F.lower("word"))
-    # Counted per message first, so that frequent words travel once for each message.
-    per_message = found.groupBy("mailbox", "word", "message_id").agg(F.count("*").alias("n"))
-    ids = F.sort_array(F.collect_list("message_id"))
-    return per_message.groupBy("mailbox", "word").agg(F.sum("n").alias("occurrences"), ids.alias("message_ids"))
+    # Words are dealt out before they are counted: counting them first would hold nearly every word of a task's mail.
+    # The number of partitions is given, since words take many times their shuffled size and joined partitions would spill.
+    parts = int(mail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = F.sort_array(F.collect_set("message_id"))
+    return found.repartition(parts, "mailbox", "word").groupBy("mailbox", "word").agg(F.count("*").alias("occurrences"), ids.alias("message_ids"))
 
 
 def write_index(index: DataFrame, path: str) -> None:
     """Write the index with a folder for each mailbox, as the mail itself is stored."""
-    write_parts(index, path, "mailbox")
+    # Written once before: dealing out by ranges reads its input twice.
+    write_parts(materialize(index, "text_index"), path, "mailbox")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

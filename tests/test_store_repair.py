@@ -77,3 +77,16 @@ def test_index_leads_from_words_to_mail(spark, scratch):
     assert {d for d in os.listdir(f"{scratch}/index") if d[0] not in "._"} == {"mailbox=a", "mailbox=A", "mailbox=b"}
     found = lambda box, words: sorted(r.message_id for r in text_index.find_mail(index, box, words).collect())
     assert found("a", "OFFER, café") == [1] and found("a", "offer") == [1] and found("A", "the offer") == [7] and found("b", "offer") == []
+
+
+def test_index_counts_rows_without_a_message_or_mailbox(spark):
+    rows = [("a", None, "offer offer", None, None), ("a", 2, "offer", None, None), ("a", 2, "offer", None, None), ("a", None, "note", None, None), (None, 1, "offer", None, None)]
+    index = text_index.build_index(spark.createDataFrame(rows, "mailbox string, message_id long, subject string, text string, html string"))
+    assert {tuple(r[:3]): r.message_ids for r in index.collect()} == {("a", "offer", 4): [2], ("a", "note", 1): [], (None, "offer", 1): [1]}
+
+
+def test_words_are_dealt_out_once_before_any_are_counted(spark):
+    mail = spark.createDataFrame([("a", 1, "offer", None, None)], "mailbox string, message_id long, subject string, text string, html string")
+    plan = text_index.build_index(mail)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
